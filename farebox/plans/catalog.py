@@ -11,9 +11,12 @@ evaluated any number of times.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, reports
-from farebox.operators.cleaning import EXPLORATORY, SCHEDULED, STRICT
+from farebox.functions import trips as tf
+from farebox.operators import cleaning, profiling, reports, sampling, statistics
+from farebox.operators.cleaning import EXPLORATORY, PROFILING, SCHEDULED, STRICT
+from farebox.operators.statistics import QUARTILES
 from farebox.plans import jobs
 from farebox.sources.parquet import read_table
 from farebox.workspace import run_folder, table_path
@@ -70,3 +73,147 @@ def payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_analysis_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean minutes per payment type over strict silver."""
     return reports.payment_analysis(strict_silver(spark, tables_dir), unit="minutes")
+
+
+# Profiling of the raw drop
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw drop."""
+    return profiling.row_count(trips(spark, tables_dir))
+
+
+def distinct_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and distinct whole rows of the raw drop."""
+    return profiling.distinct_row_count(trips(spark, tables_dir))
+
+
+def approx_distinct_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total rows and a HyperLogLog estimate of distinct whole rows."""
+    return profiling.approx_distinct_row_count(trips(spark, tables_dir))
+
+
+def duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row that occurs more than once, with its copies."""
+    return profiling.duplicate_rows(trips(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count of every raw column."""
+    return profiling.null_counts(trips(spark, tables_dir))
+
+
+def null_counts_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of passenger count and the strict required columns, before and after
+    the completeness drop."""
+    cols = ("passenger_count",) + tf.REQUIRED_COLUMNS
+    stages = {"raw": F.lit(True), "strict_complete": tf.complete()}
+    return profiling.null_counts_by_stage(trips(spark, tables_dir), stages, cols)
+
+
+def describe_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of every numeric raw column."""
+    return profiling.describe(trips(spark, tables_dir))
+
+
+def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored column names and types of the raw drop."""
+    return profiling.schema_profile(spark, trips(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty raw rows, in no defined order."""
+    return profiling.preview(trips(spark, tables_dir), 20)
+
+
+def dropna_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with no null and no NaN in any column."""
+    return profiling.drop_any_missing(trips(spark, tables_dir))
+
+
+def recipe_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each rule of each recipe."""
+    return cleaning.funnel(trips(spark, tables_dir))
+
+
+def strict_with_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict silver plus a quarantine of rejected raw rows with their first failed rule."""
+    out = run_folder(spark, "strict_with_rejects")
+    return jobs.strict_with_quarantine(spark, table_path(tables_dir, "taxi_trips"),
+                                       f"{out}/silver", f"{out}/quarantine")
+
+
+def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About ten percent of raw rows, without replacement, seeded."""
+    return sampling.sample_rows(trips(spark, tables_dir), 0.1, seed=42)
+
+
+# Distribution statistics
+
+
+def profiling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows after the strict rules except the rate-code rule, with calendar parts."""
+    return cleaning.to_silver(trips(spark, tables_dir), PROFILING)
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of sixteen trip columns."""
+    return statistics.correlations(profiling_rows(spark, tables_dir), statistics.CORRELATION_COLUMNS)
+
+
+def sampled_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correlation matrix over a seeded 10% sample, as the exploration heatmap uses."""
+    rows = sampling.sample_rows(profiling_rows(spark, tables_dir), 0.1, seed=42)
+    return statistics.correlations(rows, statistics.CORRELATION_COLUMNS)
+
+
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact box-plot numbers of log duration per level of six trip categories."""
+    return statistics.box_stats(profiling_rows(spark, tables_dir), statistics.BOX_CATEGORIES,
+                                "trip_duration")
+
+
+def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers with approximate quartiles (bounded memory per group)."""
+    return statistics.box_stats(profiling_rows(spark, tables_dir), statistics.BOX_CATEGORIES,
+                                "trip_duration", rel_error=0.001)
+
+
+def sampled_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact box-plot numbers over a seeded 10% sample, as the exploration plots use."""
+    rows = sampling.sample_rows(profiling_rows(spark, tables_dir), 0.1, seed=42)
+    return statistics.box_stats(rows, statistics.BOX_CATEGORIES, "trip_duration")
+
+
+def exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles of trip minutes over exploratory silver."""
+    return statistics.quantiles(silver_exploratory(spark, tables_dir), "duration_minutes",
+                                QUARTILES, ("q1", "median", "q3"), rel_error=0.0)
+
+
+def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and third quartile of trip minutes with a bounded rank error."""
+    return statistics.quantiles(silver_exploratory(spark, tables_dir), "duration_minutes",
+                                rel_error=0.001)
+
+
+def filter_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploratory silver without duration outliers by the 1.5 IQR rule."""
+    return statistics.trim_outliers(silver_exploratory(spark, tables_dir), "duration_minutes",
+                                    rel_error=0.001)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict silver with the target renamed label and a seeded 80/20 split column."""
+    return sampling.train_test_split(strict_silver(spark, tables_dir), "trip_duration", 0.2, seed=42)
+
+
+NULL_COUNTS_SUBSET_SQL = (
+    "SELECT 'raw' AS stage, "
+    + ", ".join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}"
+                for c in ("passenger_count",) + tf.REQUIRED_COLUMNS)
+    + " FROM taxi_trips UNION ALL SELECT 'strict_complete' AS stage, "
+    + ", ".join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}"
+                for c in ("passenger_count",) + tf.REQUIRED_COLUMNS)
+    + f" FROM taxi_trips WHERE {cleaning.RULES_SQL['complete']}"
+)
