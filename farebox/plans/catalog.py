@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import trips as tf
-from farebox.operators import cleaning, profiling, reports, sampling, statistics
+from farebox.operators import cleaning, modeling, profiling, reports, sampling, statistics
 from farebox.operators.cleaning import EXPLORATORY, PROFILING, SCHEDULED, STRICT
 from farebox.operators.statistics import QUARTILES
 from farebox.plans import jobs
+from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips, schema_report
 from farebox.sources.parquet import read_table
 from farebox.workspace import run_folder, table_path
 
@@ -217,3 +218,201 @@ NULL_COUNTS_SUBSET_SQL = (
                 for c in ("passenger_count",) + tf.REQUIRED_COLUMNS)
     + f" FROM taxi_trips WHERE {cleaning.RULES_SQL['complete']}"
 )
+
+
+# Bronze ingestion and drop merging
+
+
+def bronze_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw drop landed unchanged as a single-file bronze table."""
+    out = run_folder(spark, "bronze_copy")
+    return jobs.bronze_copy(spark, table_path(tables_dir, "taxi_trips"), f"{out}/bronze", files=1)
+
+
+def bronze_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of each column of the older drop against the current bronze layout."""
+    found = read_table(spark, table_path(tables_dir, "legacy_trips")).schema
+    return spark.createDataFrame(schema_report(found, TRIP_LAYOUT), SCHEMA_REPORT_SCHEMA)
+
+
+def bronze_unify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both drops mapped to the current layout and written as one bronze table."""
+    out = run_folder(spark, "bronze_unify")
+    return jobs.bronze_unify(spark, table_path(tables_dir, "taxi_trips"),
+                             table_path(tables_dir, "legacy_trips"), f"{out}/bronze")
+
+
+def silver_strict_all_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict silver of the full trip history (older drop mapped, both combined)."""
+    out = run_folder(spark, "silver_strict_all_drops")
+    return jobs.silver_all_drops(spark, table_path(tables_dir, "taxi_trips"),
+                                 table_path(tables_dir, "legacy_trips"), f"{out}/silver")
+
+
+def silver_month_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled silver of the older drop, then the months of the new drop replaced."""
+    out = run_folder(spark, "silver_month_merge")
+    silver = f"{out}/silver"
+    legacy = conform_trips(read_table(spark, table_path(tables_dir, "legacy_trips")),
+                           LEGACY_LAYOUT, "legacy drop")
+    jobs.write_month_partitioned(legacy, silver, SCHEDULED)
+    return jobs.merge_months(spark, trips(spark, tables_dir), silver, SCHEDULED)
+
+
+SCHEMA_REPORT_SCHEMA = "column_name STRING, expected_type STRING, found_type STRING, status STRING"
+
+
+def _whole_sql(c: str) -> str:
+    return f"CASE WHEN isfinite({c}) AND {c} = floor({c}) THEN TRY_CAST({c} AS BIGINT) END"
+
+
+LEGACY_AS_CURRENT_SQL = (
+    "SELECT CAST(VendorID AS INTEGER) AS VendorID,"
+    " tpep_pickup_datetime AT TIME ZONE 'UTC' AS tpep_pickup_datetime,"
+    " tpep_dropoff_datetime AT TIME ZONE 'UTC' AS tpep_dropoff_datetime,"
+    f" {_whole_sql('passenger_count')} AS passenger_count, trip_distance,"
+    f" {_whole_sql('RatecodeID')} AS RatecodeID, store_and_fwd_flag,"
+    " CAST(PULocationID AS INTEGER) AS PULocationID, CAST(DOLocationID AS INTEGER) AS DOLocationID,"
+    " payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,"
+    " total_amount, congestion_surcharge, airport_fee AS Airport_fee,"
+    " CAST(NULL AS DOUBLE) AS cbd_congestion_fee FROM legacy_trips"
+)
+
+BRONZE_COPY_SQL = "SELECT * FROM taxi_trips"
+
+BRONZE_UNIFY_SQL = f"SELECT * FROM taxi_trips UNION ALL {LEGACY_AS_CURRENT_SQL}"
+
+SILVER_STRICT_ALL_DROPS_SQL = cleaning.silver_sql(STRICT, source=f"({BRONZE_UNIFY_SQL})")
+
+SILVER_MONTH_MERGE_SQL = f"""
+WITH new_silver AS ({cleaning.silver_sql(SCHEDULED, source="taxi_trips")}),
+old_silver AS ({cleaning.silver_sql(SCHEDULED, source=f"({LEGACY_AS_CURRENT_SQL})")})
+SELECT * FROM new_silver
+UNION ALL
+SELECT * FROM old_silver
+WHERE strftime(tpep_pickup_datetime, '%Y-%m') NOT IN
+      (SELECT DISTINCT strftime(tpep_pickup_datetime, '%Y-%m') FROM new_silver)
+"""
+
+
+# Models
+
+
+def labelled_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict silver with the log duration as ``label``."""
+    return sampling.rename_label(strict_silver(spark, tables_dir), "trip_duration")
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six model features of strict silver as one ordered array per scorable trip."""
+    return modeling.assembled(labelled_strict(spark, tables_dir))
+
+
+def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six assembled features standardised with mean and sample standard deviation."""
+    return modeling.scaled(labelled_strict(spark, tables_dir))
+
+
+def _linear_on_strict(spark: SparkSession, tables_dir: str):
+    data = labelled_strict(spark, tables_dir)
+    return data, modeling.fit(data, modeling.FEATURES, modeling.linear_regressor())
+
+
+def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and standardised coefficients of the least-squares model on strict silver."""
+    _, model = _linear_on_strict(spark, tables_dir)
+    return spark.createDataFrame(modeling.coefficients(model), "term STRING, coefficient DOUBLE")
+
+
+SCORED_COLUMNS = list(modeling.FEATURES) + ["label", "prediction"]
+
+
+def batch_score_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scorable strict silver trip scored by the linear model fitted on them."""
+    data, model = _linear_on_strict(spark, tables_dir)
+    return model.transform(data).select(*SCORED_COLUMNS)
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R² of the linear model's predictions on strict silver."""
+    return modeling.metrics(batch_score_linear(spark, tables_dir))
+
+
+def _comparison(data: DataFrame, target: str, features: tuple[str, ...]) -> DataFrame:
+    split = modeling.split_for_training(data, target, 0.8, modeling.SEED)
+    regressors = {"linear": modeling.linear_regressor(), "random_forest": modeling.forest_regressor()}
+    return modeling.compare(split, features, regressors)
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear model against forest on one shared 80/20 split of strict silver."""
+    return _comparison(strict_silver(spark, tables_dir), "trip_duration", modeling.FEATURES)
+
+
+def compare_models_exploratory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight features and raw minutes as label, linear model against forest."""
+    data = silver_exploratory(spark, tables_dir)
+    return _comparison(data, "duration_minutes", modeling.EXPLORATORY_FEATURES)
+
+
+def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled silver written, then the forest trained on it, saved and evaluated."""
+    out = run_folder(spark, "train_forest")
+    jobs.silver_job(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", SCHEDULED)
+    return jobs.train_forest(spark, f"{out}/silver", f"{out}/model")
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled silver rebuilt, then the forest retrained on it."""
+    out = run_folder(spark, "daily_refresh")
+    return jobs.refresh(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", f"{out}/model")
+
+
+def trained_forest(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
+    """Runs the daily training in a new run folder; returns (silver path, model path)."""
+    out = run_folder(spark, job)
+    jobs.silver_job(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", SCHEDULED)
+    jobs.train_forest(spark, f"{out}/silver", f"{out}/model")
+    return f"{out}/silver", f"{out}/model"
+
+
+def batch_score_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All scheduled silver trips scored by the trained forest, beside their true duration."""
+    silver_path, model_path = trained_forest(spark, tables_dir, "batch_score_forest")
+    model = jobs.load_model(model_path)
+    silver = sampling.rename_label(read_table(spark, silver_path), "trip_duration")
+    return model.transform(silver).select(*SCORED_COLUMNS)
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of strict silver scored, and rows whose prediction changed after save and load."""
+    out = run_folder(spark, "model_roundtrip")
+    data = labelled_strict(spark, tables_dir)
+    split = modeling.split_for_training(strict_silver(spark, tables_dir), "trip_duration")
+    try:
+        model = modeling.fit(split.train, modeling.FEATURES, modeling.forest_regressor())
+    finally:
+        split.release()
+    jobs.save_model(model, f"{out}/model")
+    loaded = jobs.load_model(f"{out}/model")
+    in_memory = model.transform(data).withColumnRenamed("prediction", "prediction_in_memory")
+    both = loaded.transform(in_memory.drop("features_unscaled", "features"))
+    return both.agg(
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.count_if(F.col("prediction") != F.col("prediction_in_memory")).alias("rows_different"),
+    )
+
+
+_SCORABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in modeling.FEATURES)
+
+ASSEMBLE_FEATURES_SQL = (
+    f"SELECT [{', '.join(modeling.FEATURES)}] AS features_unscaled, trip_duration AS label"
+    f" FROM ({cleaning.STRICT_SILVER_SQL}) WHERE {_SCORABLE_SQL}"
+)
+
+SCALE_FEATURES_SQL = (
+    "SELECT [" + ", ".join(
+        f"CASE WHEN stddev_samp({c}) OVER () = 0 THEN 0.0"
+        f" ELSE ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END" for c in modeling.FEATURES
+    ) + f"] AS features, trip_duration AS label FROM ({cleaning.STRICT_SILVER_SQL}) WHERE {_SCORABLE_SQL}"
+)

@@ -7,10 +7,11 @@ leaves the same tables.  Jobs never stop the caller's Spark session.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning
+from farebox.operators import cleaning, modeling
 from farebox.operators.cleaning import SCHEDULED, STRICT, Recipe
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips
 from farebox.sources.parquet import read_table, replace_partitions, write_table
@@ -93,3 +94,58 @@ def write_month_partitioned(trips: DataFrame, silver_path: str, recipe: Recipe =
     """Writes a full silver table partitioned by pickup month, replacing it."""
     write_table(with_month_partition(cleaning.to_silver(trips, recipe)), silver_path,
                 partition_by=(MONTH_PARTITION,))
+
+
+TRAINING_REPORT_SCHEMA = (
+    "train_rows BIGINT, test_rows BIGINT, skipped_rows BIGINT, num_trees INT, "
+    "mae DOUBLE, rmse DOUBLE, r2 DOUBLE"
+)
+
+
+def train_forest(spark: SparkSession, silver_path: str, model_path: str,
+                 features: tuple[str, ...] = modeling.FEATURES, target: str = "trip_duration",
+                 trees: int = modeling.FOREST_TREES, seed: int = modeling.SEED) -> DataFrame:
+    """Daily training: split silver 80/20, fit the scaled forest, save it, report metrics.
+
+    The saved pipeline (assembler, scaler, forest) replaces any earlier model at
+    ``model_path``.  Returns one row: train_rows, test_rows, skipped_rows (rows with a null
+    or NaN feature), num_trees and held-out mae, rmse, r2.
+    """
+    split = modeling.split_for_training(read_table(spark, silver_path), target, 0.8, seed)
+    try:
+        counts = modeling.split_counts(split, features).first()
+        model = modeling.fit(split.train, features, modeling.forest_regressor(trees, seed))
+        save_model(model, model_path)
+        m = modeling.metrics(model.transform(split.test)).first()
+    finally:
+        split.release()
+    row = (counts.train_rows, counts.test_rows, counts.skipped_rows,
+           int(model.stages[-1].getNumTrees), m.mae, m.rmse, m.r2)
+    return spark.createDataFrame([row], TRAINING_REPORT_SCHEMA)
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Persists a fitted pipeline, replacing any earlier one at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Restores a fitted pipeline."""
+    return PipelineModel.load(path)
+
+
+REFRESH_REPORT_SCHEMA = "silver_rows BIGINT, " + TRAINING_REPORT_SCHEMA
+
+
+def refresh(spark: SparkSession, raw_path: str, silver_path: str, model_path: str,
+            seed: int = modeling.SEED) -> DataFrame:
+    """Scheduled refresh: rebuild scheduled silver, then retrain the forest on it.
+
+    Training starts only after silver is fully written; if cleaning fails the exception
+    propagates and no model is written.  Both outputs are overwritten, so a rerun on the
+    same input leaves the same silver rows and one saved model.
+    """
+    silver = silver_job(spark, raw_path, silver_path, SCHEDULED)
+    silver_rows = silver.count()
+    report = train_forest(spark, silver_path, model_path, seed=seed).first()
+    return spark.createDataFrame([(silver_rows, *report)], REFRESH_REPORT_SCHEMA)
