@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import trips as tf
-from farebox.operators import cleaning, modeling, profiling, reports, sampling, statistics
+from farebox.operators import cleaning, modeling, profiling, reports, sampling, statistics, validation
 from farebox.operators.cleaning import EXPLORATORY, PROFILING, SCHEDULED, STRICT
 from farebox.operators.statistics import QUARTILES
 from farebox.plans import jobs
+from farebox.sources import prediction_log
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips, schema_report
 from farebox.sources.parquet import read_table
 from farebox.workspace import run_folder, table_path
@@ -416,3 +417,67 @@ SCALE_FEATURES_SQL = (
         f" ELSE ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END" for c in modeling.FEATURES
     ) + f"] AS features, trip_duration AS label FROM ({cleaning.STRICT_SILVER_SQL}) WHERE {_SCORABLE_SQL}"
 )
+
+
+# Prediction requests and the prediction log
+
+
+def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw prediction requests."""
+    return read_table(spark, table_path(tables_dir, "trip_requests"))
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with its ten typed fields, valid flag and reasons."""
+    return validation.validate_requests(requests(spark, tables_dir))
+
+
+def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected requests counted by field and problem."""
+    return validation.error_summary(requests(spark, tables_dir))
+
+
+def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queued requests validated and scored by the trained forest, loaded once.
+
+    Rejected requests go with their reasons to a quarantine table beside the scores.
+    """
+    _, model_path = trained_forest(spark, tables_dir, "score_requests")
+    out = run_folder(spark, "score_requests")
+    return jobs.score_request_table(spark, table_path(tables_dir, "trip_requests"), model_path,
+                                    f"{out}/scored", f"{out}/quarantine")
+
+
+def log_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly scored requests appended once each to the prediction log."""
+    _, model_path = trained_forest(spark, tables_dir, "log_predictions")
+    out = run_folder(spark, "log_predictions")
+    return jobs.log_new_predictions(
+        spark, table_path(tables_dir, "trip_requests"), model_path,
+        [table_path(tables_dir, "prediction_history")], f"{out}/log", jobs.model_id_for_today(),
+    )
+
+
+def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served-predictions log."""
+    return read_table(spark, table_path(tables_dir, "prediction_history"))
+
+
+def prediction_history_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per request with its latest scoring, written over the compacted table."""
+    out = run_folder(spark, "prediction_history_compact")
+    return jobs.compact_history(spark, [table_path(tables_dir, "prediction_history")], f"{out}/compacted")
+
+
+def prediction_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged predictions per day and model with their mean, min and max log duration."""
+    return prediction_log.daily_summary(history(spark, tables_dir))
+
+
+PREDICTION_DAILY_SUMMARY_SQL = """
+SELECT CAST(scored_at AS DATE) AS scored_date, model_id, CAST(count(*) AS BIGINT) AS predictions,
+       avg(duration_log) AS avg_duration_log, min(duration_log) AS min_duration_log,
+       max(duration_log) AS max_duration_log
+FROM (SELECT DISTINCT * FROM prediction_history)
+GROUP BY CAST(scored_at AS DATE), model_id
+"""

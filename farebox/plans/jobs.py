@@ -7,13 +7,16 @@ leaves the same tables.  Jobs never stop the caller's Spark session.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, modeling
+from farebox.operators import cleaning, modeling, validation
 from farebox.operators.cleaning import SCHEDULED, STRICT, Recipe
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips
+from farebox.sources import prediction_log
 from farebox.sources.parquet import read_table, replace_partitions, write_table
 
 MONTH_PARTITION = "pickup_month"
@@ -149,3 +152,49 @@ def refresh(spark: SparkSession, raw_path: str, silver_path: str, model_path: st
     silver_rows = silver.count()
     report = train_forest(spark, silver_path, model_path, seed=seed).first()
     return spark.createDataFrame([(silver_rows, *report)], REFRESH_REPORT_SCHEMA)
+
+
+def score_request_table(spark: SparkSession, requests_path: str, model_path: str,
+                        scored_path: str, quarantine_path: str) -> DataFrame:
+    """Batch prediction service: validate queued requests, score the valid ones.
+
+    The model is loaded once.  Scored rows overwrite ``scored_path``; rejected rows, with
+    their reasons, overwrite ``quarantine_path``.  Returns the scored table.
+    """
+    model = load_model(model_path)
+    checked = validation.checked_requests(read_table(spark, requests_path))
+    write_table(validation.score(model, validation.valid_requests(checked))
+                .select(*validation.SCORED_REQUEST_COLUMNS), scored_path)
+    write_table(validation.rejected_requests(checked), quarantine_path)
+    return read_table(spark, scored_path)
+
+
+def model_id_for_today(prefix: str = "rf") -> str:
+    """A model identifier of the form ``rf-YYYY-MM-DD`` for the current date (UTC)."""
+    return f"{prefix}-{datetime.now(timezone.utc).date().isoformat()}"
+
+
+def log_new_predictions(spark: SparkSession, requests_path: str, model_path: str,
+                        base_history: list[str], log_path: str, model_id: str) -> DataFrame:
+    """Scores requests not yet in the history and appends them once each to the log.
+
+    Candidates are the valid requests whose id is in neither the base history tables nor
+    the log; each id is taken from its earliest valid row.  Returns the rows appended by
+    this run; a rerun with the same input appends none.
+    """
+    prediction_log.create_log(spark, log_path)
+    model = load_model(model_path)
+    checked = validation.checked_requests(read_table(spark, requests_path))
+    candidates = prediction_log.earliest_per_request(validation.valid_requests(checked))
+    logged = prediction_log.read_history(spark, base_history, log_path)
+    fresh = prediction_log.not_yet_logged(candidates, logged)
+    rows = prediction_log.log_rows(validation.score(model, fresh), model_id)
+    append_id = prediction_log.append_to_log(rows, log_path)
+    return prediction_log.read_append(spark, log_path, append_id)
+
+
+def compact_history(spark: SparkSession, history_paths: list[str], compacted_path: str) -> DataFrame:
+    """Overwrites ``compacted_path`` with one row per request (its latest scoring)."""
+    history = prediction_log.read_history(spark, history_paths)
+    write_table(prediction_log.compact(history), compacted_path)
+    return read_table(spark, compacted_path)
