@@ -19,6 +19,7 @@ from farebox.operators.cleaning import EXPLORATORY, PROFILING, SCHEDULED, STRICT
 from farebox.operators.statistics import QUARTILES
 from farebox.plans import jobs
 from farebox.sources import prediction_log
+from farebox.streaming import jobs as streaming
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips, schema_report
 from farebox.sources.parquet import read_table
 from farebox.workspace import run_folder, table_path
@@ -481,3 +482,56 @@ SELECT CAST(scored_at AS DATE) AS scored_date, model_id, CAST(count(*) AS BIGINT
 FROM (SELECT DISTINCT * FROM prediction_history)
 GROUP BY CAST(scored_at AS DATE), model_id
 """
+
+
+# Streams over the folder of tables; each runs until it has caught up.
+
+TRIPS_FILE = "taxi_trips.parquet"
+REQUESTS_FILE = "trip_requests.parquet"
+
+
+def stream_silver_scheduled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips read as a stream, cleaned with the scheduled rules, appended to silver."""
+    out = run_folder(spark, "stream_silver_scheduled")
+    q = streaming.stream_silver(spark, tables_dir, f"{out}/silver", f"{out}/checkpoint", TRIPS_FILE)
+    streaming.wait_all(q)
+    return read_table(spark, f"{out}/silver")
+
+
+def _stream_report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    out = run_folder(spark, f"stream_{report}_report")
+    q = streaming.stream_report(spark, tables_dir, f"{out}/report", f"{out}/checkpoint", report, TRIPS_FILE)
+    streaming.wait_all(q)
+    return read_table(spark, f"{out}/report")
+
+
+def stream_avg_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report kept up to date over trips read as a stream."""
+    return _stream_report(spark, tables_dir, "hourly").orderBy("hour")
+
+
+def stream_payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment report kept up to date over trips read as a stream."""
+    return _stream_report(spark, tables_dir, "payment")
+
+
+def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests read as a stream, validated and scored by the forest loaded once."""
+    _, model_path = trained_forest(spark, tables_dir, "stream_score_requests")
+    out = run_folder(spark, "stream_score_requests")
+    qs = streaming.stream_score(spark, jobs.load_model(model_path), tables_dir, f"{out}/scored",
+                                f"{out}/quarantine", f"{out}/checkpoint", REQUESTS_FILE)
+    streaming.wait_all(qs)
+    return read_table(spark, f"{out}/scored")
+
+
+def stream_log_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests read as a stream, scored and appended once each to the prediction log."""
+    _, model_path = trained_forest(spark, tables_dir, "stream_log_predictions")
+    out = run_folder(spark, "stream_log_predictions")
+    log = f"{out}/log"
+    q = streaming.stream_log(spark, jobs.load_model(model_path), tables_dir,
+                             [table_path(tables_dir, "prediction_history")], log,
+                             jobs.model_id_for_today(), f"{out}/checkpoint", REQUESTS_FILE)
+    streaming.wait_all(q)
+    return prediction_log.read_history(spark, [], log)
