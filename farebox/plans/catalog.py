@@ -17,7 +17,7 @@ from farebox.functions import trips as tf
 from farebox.operators import cleaning, modeling, profiling, reports, sampling, statistics, validation
 from farebox.operators.cleaning import EXPLORATORY, PROFILING, SCHEDULED, STRICT
 from farebox.operators.statistics import QUARTILES
-from farebox.plans import jobs
+from farebox.plans import jobs, notebooks
 from farebox.sources import prediction_log
 from farebox.streaming import jobs as streaming
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips, schema_report
@@ -535,3 +535,18 @@ def stream_log_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                              jobs.model_id_for_today(), f"{out}/checkpoint", REQUESTS_FILE)
     streaming.wait_all(q)
     return prediction_log.read_history(spark, [], log)
+
+
+# Exploration runs
+
+
+def eda_strict_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strict exploration run; returns its summary of reported numbers."""
+    out = run_folder(spark, "eda_strict_notebook")
+    return notebooks.strict_run(spark, table_path(tables_dir, "taxi_trips"), out)
+
+
+def eda_exploratory_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loose exploration run with the minutes label; returns its summary."""
+    out = run_folder(spark, "eda_exploratory_notebook")
+    return notebooks.exploratory_run(spark, table_path(tables_dir, "taxi_trips"), out)

@@ -13,10 +13,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, modeling, validation
+from farebox.operators import cleaning, modeling, reports, validation
 from farebox.operators.cleaning import SCHEDULED, STRICT, Recipe
 from farebox.sources.layouts import LEGACY_LAYOUT, TRIP_LAYOUT, conform_trips
-from farebox.sources import prediction_log
+from farebox.sources import jdbc, prediction_log
 from farebox.sources.parquet import read_table, replace_partitions, write_table
 
 MONTH_PARTITION = "pickup_month"
@@ -198,3 +198,34 @@ def compact_history(spark: SparkSession, history_paths: list[str], compacted_pat
     history = prediction_log.read_history(spark, history_paths)
     write_table(prediction_log.compact(history), compacted_path)
     return read_table(spark, compacted_path)
+
+
+SERVING_TABLE = "silver_table"
+
+
+def silver_to_database(spark: SparkSession, raw_path: str, url: str, properties: dict,
+                       table: str = SERVING_TABLE) -> DataFrame:
+    """Replaces the serving table with strict silver and reconciles the row counts.
+
+    Inserts go in batches of 50,000 rows over at most 10 connections; the table is then
+    read back to count.  Returns ``source_rows, target_rows, matches``.
+    """
+    silver = cleaning.to_silver(read_table(spark, raw_path), STRICT)
+    jdbc.write_jdbc(silver, url, table, properties)
+    return jdbc.reconcile(silver, jdbc.read_jdbc(spark, url, table, properties))
+
+
+def database_hourly_report(spark: SparkSession, raw_path: str, url: str, properties: dict,
+                           table: str = SERVING_TABLE) -> DataFrame:
+    """Loads strict silver into the serving table, then reports from the database copy."""
+    jdbc.write_jdbc(cleaning.to_silver(read_table(spark, raw_path), STRICT), url, table, properties)
+    return reports.avg_duration_by_hour(jdbc.read_jdbc(spark, url, table, properties))
+
+
+def database_scan(spark: SparkSession, raw_path: str, url: str, properties: dict,
+                  split_column: str | None = None, lower: float | None = None,
+                  upper: float | None = None, partitions: int | None = None,
+                  table: str = SERVING_TABLE) -> DataFrame:
+    """Loads strict silver into the serving table and reads it back, in ranges if asked."""
+    jdbc.write_jdbc(cleaning.to_silver(read_table(spark, raw_path), STRICT), url, table, properties)
+    return jdbc.read_jdbc(spark, url, table, properties, split_column, lower, upper, partitions)
