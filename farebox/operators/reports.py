@@ -34,10 +34,13 @@ def avg_duration_by_hour(silver: DataFrame, unit: str = "log",
     ``hour, average_minutes``.
     """
     name = "average_duration" if unit == "log" else "average_minutes"
+    # At most 24 rows (plus a null hour): sort them in one partition rather than paying
+    # for the sampling job of a global range-partitioned sort.
     return (
         silver.groupBy(F.col("pickup_hour").alias("hour"))
         .agg(F.round(F.avg(_measure(unit, duration_col)), 2).alias(name))
-        .orderBy(F.asc_nulls_last("hour"))
+        .coalesce(1)
+        .sortWithinPartitions(F.asc_nulls_last("hour"))
     )
 
 
