@@ -46,9 +46,10 @@ def parse_body(body: str | Column) -> Column:
     return F.from_json(b, BODY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def body_unparsable(parsed: Column, body: Column) -> Column:
-    """True when the body is null, empty or not one JSON object."""
-    return body.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
+def body_unparsable(corrupt: Column, body: Column) -> Column:
+    """True when the body is null, blank or not one JSON object (``corrupt`` is the
+    ``_corrupt_body`` text of :func:`parse_body`)."""
+    return body.isNull() | (F.trim(body) == "") | corrupt.isNotNull()
 
 
 def field_value(text: Column, data_type: T.DataType) -> Column:

@@ -135,11 +135,23 @@ def split_for_training(df: DataFrame, target: str, train_fraction: float = 0.8,
     Persisting keeps train and test fixed while several models are fitted and scored;
     lost blocks are recomputed from the same seeded, deterministic plan.
     """
-    frame = with_split(rename_label(df, target), train_fraction, seed)
+    frame = spread(with_split(rename_label(df, target), train_fraction, seed))
     frame.persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(frame)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartitions ``df`` to the session's parallelism when it has fewer partitions.
+
+    Tree training makes one pass per level over the training rows; a table stored as a
+    few large row groups would otherwise train on a few tasks.  Wide inputs pass as is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def split_counts(split: SplitData, cols: tuple[str, ...] = FEATURES) -> DataFrame:
     """Scorable train rows, scorable test rows and skipped rows, from one aggregate."""
     ok = scorable(cols)

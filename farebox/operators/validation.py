@@ -20,13 +20,16 @@ PROBLEMS = "_problems"
 
 def checked_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Request rows with the ten parsed fields (null when rejected) and their problems."""
-    parsed = rf.parse_body(body)
-    with_parsed = requests.withColumn("_parsed", parsed)
-    p = F.col("_parsed")
-    unparsable = rf.body_unparsable(p, F.col(body))
-    values = {f.name: rf.field_value(p[f.name], f.dataType) for f in REQUEST_FIELDS.fields}
+    # Parse each body exactly once: the one-element inline is a generator, which later
+    # filters and projections cannot inline the parse into.
+    texts = {name: f"_text_{name}" for name in REQUEST_FIELD_NAMES}
+    with_parsed = requests.select("*", F.inline_outer(F.array(rf.parse_body(body))))
+    with_parsed = with_parsed.withColumnsRenamed(texts)
+    unparsable = rf.body_unparsable(F.col(rf.CORRUPT), F.col(body))
+    values = {f.name: rf.field_value(F.col(texts[f.name]), f.dataType) for f in REQUEST_FIELDS.fields}
     entries = [
-        F.struct(F.lit(name).alias("field"), rf.field_problem(p[name], values[name]).alias("problem"))
+        F.struct(F.lit(name).alias("field"),
+                 rf.field_problem(F.col(texts[name]), values[name]).alias("problem"))
         for name in REQUEST_FIELD_NAMES
     ]
     field_problems = F.filter(F.array(*entries), lambda e: e["problem"].isNotNull())
@@ -37,7 +40,7 @@ def checked_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     staged = with_parsed.withColumn(PROBLEMS, problems)
     valid = F.size(F.col(PROBLEMS)) == 0
     typed = {name: F.when(valid, values[name]) for name in REQUEST_FIELD_NAMES}
-    return staged.withColumns({**typed, "valid": valid}).drop("_parsed")
+    return staged.withColumns({**typed, "valid": valid}).drop(*texts.values(), rf.CORRUPT)
 
 
 def error_text(problems: str = PROBLEMS) -> Column:
