@@ -1,10 +1,10 @@
 """Command-line entry point for ``spark-submit``.
 
-    spark-submit -m farebox.plans.cli silver  --raw RAW --silver SILVER [--recipe strict]
-    spark-submit -m farebox.plans.cli train   --silver SILVER --model MODEL
-    spark-submit -m farebox.plans.cli refresh --raw RAW --silver SILVER --model MODEL
-    spark-submit -m farebox.plans.cli score   --requests REQ --model MODEL --out OUT
-    spark-submit -m farebox.plans.cli compact --history HIST --out OUT
+    spark-submit --py-files farebox.zip farebox/plans/cli.py silver  --raw RAW --silver SILVER [--recipe strict]
+    spark-submit --py-files farebox.zip farebox/plans/cli.py train   --silver SILVER --model MODEL
+    spark-submit --py-files farebox.zip farebox/plans/cli.py refresh --raw RAW --silver SILVER --model MODEL
+    spark-submit --py-files farebox.zip farebox/plans/cli.py score   --requests REQ --model MODEL --out OUT
+    spark-submit --py-files farebox.zip farebox/plans/cli.py compact --history HIST --out OUT
 
 (or ``python -m farebox.plans.cli ...`` with a local Spark).  Each command reads its inputs
 with their stored schema, replaces its outputs and prints its one-row report.
