@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import complete
+from farebox.operators.parallelism import spread
 from farebox.operators.sampling import rename_label, with_split
 
 # The six model features, in vector order.
@@ -140,18 +141,6 @@ def split_for_training(df: DataFrame, target: str, train_fraction: float = 0.8,
     return SplitData(frame)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartitions ``df`` to the session's parallelism when it has fewer partitions.
-
-    Tree training makes one pass per level over the training rows; a table stored as a
-    few large row groups would otherwise train on a few tasks.  Wide inputs pass as is.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def split_counts(split: SplitData, cols: tuple[str, ...] = FEATURES) -> DataFrame:
     """Scorable train rows, scorable test rows and skipped rows, from one aggregate."""
     ok = scorable(cols)

@@ -1,0 +1,19 @@
+"""Keeping heavy per-row work parallel when an input arrives in few partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartitions ``df`` to the session's parallelism when it has fewer partitions.
+
+    A table stored as a few large row groups scans as a few tasks.  Steps that multiply or
+    revisit rows (pairing columns, unpivoting categories, tree training passes) would then
+    run on those few tasks; spreading first costs one shuffle of the input.  Inputs that
+    are already wide pass unchanged, so on a cluster scan this is a no-op.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
