@@ -32,6 +32,8 @@ BODY_TEXT_SCHEMA = T.StructType(
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A whole number written without an exponent: digits and at most a point followed by zeros.
+WHOLE_TEXT = r"^[+-]?([0-9]+\.?0*|\.0+)$"
 # NaN and infinities as the JSON parser renders them (possibly quoted) or as strings.
 NON_FINITE_TEXT = r'(?i)^"?[+-]?(nan|inf|infinity)"?$'
 
@@ -60,7 +62,9 @@ def field_value(text: Column, data_type: T.DataType) -> Column:
         d = t.try_cast(T.DoubleType())
         return F.when(numeric & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
     exact = t.try_cast(_EXACT)
-    whole = exact == F.floor(exact)
+    # Without an exponent the text itself says whether it is whole (digits, then at most a
+    # point and zeros), so no fraction can hide below the exact type's scale.
+    whole = F.when(t.rlike("[eE]"), exact == F.floor(exact)).otherwise(t.rlike(WHOLE_TEXT))
     return F.when(numeric & whole, exact.try_cast(data_type))
 
 

@@ -38,6 +38,9 @@ CASES = [
     (body(month=" 7 "), True, set()),
     (body(trip_distance=-3, pickup_hour=99), True, set()),
     (body(pickup_hour=1.5), False, {("pickup_hour", "invalid")}),
+    (body(pickup_hour="2.0000000000000000000001"), False, {("pickup_hour", "invalid")}),
+    (body(month="1e1"), True, set()),
+    (body(payment_type="99999999999999999999"), False, {("payment_type", "invalid")}),
     (body(pickup_hour=None), False, {("pickup_hour", "missing")}),
     (body(payment_type=KeyError), False, {("payment_type", "missing")}),
     (body(payment_type="abc"), False, {("payment_type", "invalid")}),
@@ -74,7 +77,7 @@ def test_validation_cases(cases_frame):
 def test_valid_rows_carry_typed_values(cases_frame):
     rows = {r.request_id: r for r in validation.validate_requests(cases_frame).collect()}
     assert rows[3].pickup_hour == 2 and rows[4].month == 7 and rows[2].trip_distance == 5.0
-    assert rows[15].month == 3
+    assert rows[18].month == 3 and rows[8].month == 10
     assert rows[6].errors == "pickup_hour: invalid" and rows[6].trip_distance is None
     assert rows[0].errors is None
 
