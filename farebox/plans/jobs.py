@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,10 +187,14 @@ def log_new_predictions(spark: SparkSession, requests_path: str, model_path: str
     model = load_model(model_path)
     checked = validation.checked_requests(read_table(spark, requests_path))
     candidates = prediction_log.earliest_per_request(validation.valid_requests(checked))
-    logged = prediction_log.read_history(spark, base_history, log_path)
-    fresh = prediction_log.not_yet_logged(candidates, logged)
-    rows = prediction_log.log_rows(validation.score(model, fresh), model_id)
-    append_id = prediction_log.append_to_log(rows, log_path)
+    candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        logged = prediction_log.read_history(spark, base_history, log_path)
+        fresh = prediction_log.not_yet_logged(candidates, logged)
+        rows = prediction_log.log_rows(validation.score(model, fresh), model_id)
+        append_id = prediction_log.append_to_log(rows, log_path)
+    finally:
+        candidates.unpersist()
     return prediction_log.read_append(spark, log_path, append_id)
 
 

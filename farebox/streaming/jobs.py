@@ -19,6 +19,7 @@ data.  The default trigger processes everything available and stops; pass
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -106,10 +107,14 @@ def _append_new_predictions(model: PipelineModel, base_history: list[str], log_p
         spark = batch.sparkSession
         append_id = f"{stream_name}-{batch_id:010d}"
         candidates = prediction_log.earliest_per_request(batch)
-        logged = prediction_log.read_history(spark, base_history, log_path, exclude_append=append_id)
-        fresh = prediction_log.not_yet_logged(candidates, logged)
-        rows = prediction_log.log_rows(validation.score(model, fresh), model_id)
-        prediction_log.append_to_log(rows, log_path, append_id)
+        candidates.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            logged = prediction_log.read_history(spark, base_history, log_path, exclude_append=append_id)
+            fresh = prediction_log.not_yet_logged(candidates, logged)
+            rows = prediction_log.log_rows(validation.score(model, fresh), model_id)
+            prediction_log.append_to_log(rows, log_path, append_id)
+        finally:
+            candidates.unpersist()
     return append
 
 

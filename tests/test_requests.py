@@ -123,3 +123,11 @@ def test_history_read_includes_appends(spark, sf):
     out = run_folder(spark, "test_history")
     prediction_log.create_log(spark, f"{out}/log")
     assert prediction_log.read_history(spark, [], f"{out}/log").count() == 0
+
+
+def test_not_yet_logged_same_with_and_without_broadcast(spark):
+    candidates = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "request_id BIGINT, x STRING")
+    history = spark.createDataFrame([(2,), (2,), (5,), (None,)], "request_id BIGINT")
+    small = {r.x for r in prediction_log.not_yet_logged(candidates, history).collect()}
+    large = {r.x for r in prediction_log.not_yet_logged(candidates, history, max_broadcast=0).collect()}
+    assert small == large == {"a", "c", "d"}
