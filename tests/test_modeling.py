@@ -71,3 +71,18 @@ def test_split_is_complete_and_disjoint(spark, sf):
     counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     assert counts["train"] + counts["test"] == n
     assert abs(counts["train"] - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
+
+
+def test_constant_and_collinear_features(spark):
+    # Made-up rows: b is constant, c is exactly twice a.
+    rows = [(float(i), 5.0, 2.0 * i, 1.0 + 0.5 * i + (i % 3) * 0.1) for i in range(40)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE, label DOUBLE")
+    model = modeling.fit(df, ("a", "b", "c"), modeling.linear_regressor())
+    coef = dict(modeling.coefficients(model, ("a", "b", "c")))
+    assert coef["b"] == 0.0
+    assert coef["intercept"] == pytest.approx(sum(r[3] for r in rows) / len(rows), abs=1e-6)
+    scored = model.transform(df).collect()
+    X = np.array([[1.0, r.a, r.c] for r in scored])
+    y = np.array([r.label for r in scored])
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    assert np.allclose(X @ beta, [r.prediction for r in scored], atol=1e-6)
