@@ -97,3 +97,26 @@ def score_requests(model: PipelineModel, requests: DataFrame, body: str = "body"
     """Valid requests with their predicted log duration; rejected rows are left out."""
     checked = checked_requests(requests, body)
     return score(model, valid_requests(checked)).select(*SCORED_REQUEST_COLUMNS)
+
+
+def account_summary(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Per calling account: calls, rejected calls and their share, distinct request ids and
+    repeated calls (calls beyond the first for a request id).
+
+    The distinct count is planned as a two-level aggregate keyed first by (account, id), so
+    an account sending most calls is still spread over many tasks.
+    """
+    checked = checked_requests(requests, body)
+    return (
+        checked.groupBy("api_user")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(~F.col("valid")).alias("rejected"),
+            F.count_distinct("request_id").alias("distinct_request_ids"),
+        )
+        .withColumns({
+            "rejected_share": F.col("rejected") / F.col("requests"),
+            "repeated_calls": F.col("requests") - F.col("distinct_request_ids"),
+        })
+        .select("api_user", "requests", "rejected", "rejected_share", "distinct_request_ids", "repeated_calls")
+    )

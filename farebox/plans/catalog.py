@@ -438,6 +438,11 @@ def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.error_summary(requests(spark, tables_dir))
 
 
+def request_summary_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, rejections and repeated calls per calling account."""
+    return validation.account_summary(requests(spark, tables_dir))
+
+
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queued requests validated and scored by the trained forest, loaded once.
 
@@ -525,6 +530,14 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{out}/scored")
 
 
+def stream_request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected requests by field and problem, kept up to date over the request stream."""
+    out = run_folder(spark, "stream_request_error_summary")
+    q = streaming.stream_error_summary(spark, tables_dir, f"{out}/summary", f"{out}/checkpoint", REQUESTS_FILE)
+    streaming.wait_all(q)
+    return read_table(spark, f"{out}/summary")
+
+
 def stream_log_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests read as a stream, scored and appended once each to the prediction log."""
     _, model_path = trained_forest(spark, tables_dir, "stream_log_predictions")

@@ -139,3 +139,17 @@ def wait_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Blocks until every query has stopped (with the default trigger: caught up)."""
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
+
+
+def stream_error_summary(spark: SparkSession, source_dir: str, summary_path: str, checkpoint: str,
+                         file_glob: str = "*.parquet", trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """A running count of rejected requests by field and problem over arriving requests.
+
+    One state row per (field, problem) pair, so the state stays small; each micro-batch
+    rewrites the summary table with the complete current counts.
+    """
+    raw = read_stream(spark, source_dir, RAW_REQUEST_SCHEMA, file_glob, max_files_per_trigger)
+    summary = validation.error_summary(raw)
+    writer = summary.writeStream.outputMode("complete").foreachBatch(_rewrite_table(summary_path))
+    return _start(writer, checkpoint, trigger)

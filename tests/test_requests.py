@@ -131,3 +131,27 @@ def test_not_yet_logged_same_with_and_without_broadcast(spark):
     small = {r.x for r in prediction_log.not_yet_logged(candidates, history).collect()}
     large = {r.x for r in prediction_log.not_yet_logged(candidates, history, max_broadcast=0).collect()}
     assert small == large == {"a", "c", "d"}
+
+
+def test_account_summary_matches_brute_force(spark, odd):
+    raw = spark.read.parquet(table_path(odd, "trip_requests"))
+    checked = validation.checked_requests(raw).select("api_user", "request_id", "valid").collect()
+    expected = {}
+    for r in checked:
+        e = expected.setdefault(r.api_user, {"requests": 0, "rejected": 0, "ids": set()})
+        e["requests"] += 1
+        e["rejected"] += 0 if r.valid else 1
+        e["ids"].add(r.request_id)
+    got = {r.api_user: r for r in catalog.request_summary_by_account(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for user, e in expected.items():
+        g = got[user]
+        assert (g.requests, g.rejected, g.distinct_request_ids) == (e["requests"], e["rejected"], len(e["ids"]))
+        assert g.repeated_calls == e["requests"] - len(e["ids"])
+        assert g.rejected_share == pytest.approx(e["rejected"] / e["requests"])
+
+
+def test_stream_error_summary_equals_batch(spark, sf):
+    streamed = sorted(map(tuple, catalog.stream_request_error_summary(spark, sf).collect()))
+    batch = sorted(map(tuple, catalog.request_error_summary(spark, sf).collect()))
+    assert streamed == batch
