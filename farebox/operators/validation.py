@@ -8,12 +8,15 @@ scan stage with at most one small shuffle.
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import requests as rf
-from farebox.sources.layouts import REQUEST_FIELD_NAMES, REQUEST_FIELDS
+from farebox.sources.layouts import RAW_REQUEST_SCHEMA, REQUEST_FIELD_NAMES, REQUEST_FIELDS
 
 PROBLEMS = "_problems"
 
@@ -120,3 +123,16 @@ def account_summary(requests: DataFrame, body: str = "body") -> DataFrame:
         })
         .select("api_user", "requests", "rejected", "rejected_share", "distinct_request_ids", "repeated_calls")
     )
+
+
+def requests_from_records(spark: SparkSession, records: list[dict], api_user: str = "direct",
+                          first_id: int = 1) -> DataFrame:
+    """Request rows built from in-memory records (one dict of fields per request).
+
+    Each record becomes a JSON body, so records go through exactly the same acceptance
+    rules as requests received over the wire.  Meant for the handful of records of one
+    call; tables of requests should be read from storage.
+    """
+    now = datetime.now()
+    rows = [(first_id + i, now, api_user, json.dumps(r, allow_nan=True)) for i, r in enumerate(records)]
+    return spark.createDataFrame(rows, RAW_REQUEST_SCHEMA)

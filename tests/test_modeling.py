@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from farebox.operators import modeling
+from pyspark.sql import functions as F
+
+from farebox.operators import modeling, sampling
 from farebox.plans import catalog
 
 
@@ -86,3 +88,15 @@ def test_constant_and_collinear_features(spark):
     y = np.array([r.label for r in scored])
     beta, *_ = np.linalg.lstsq(X, y, rcond=None)
     assert np.allclose(X @ beta, [r.prediction for r in scored], atol=1e-6)
+
+
+def test_keyed_split_does_not_depend_on_partitioning(spark, sf):
+    requests = spark.read.parquet(f"{sf}/trip_requests.parquet").select("request_id")
+    a = sampling.with_split(requests, 0.8, 42, key=["request_id"])
+    b = sampling.with_split(requests.repartition(7), 0.8, 42, key=["request_id"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    sides = a.groupBy("request_id").agg(F.count_distinct("split").alias("sides"))
+    assert sides.where("sides > 1").count() == 0
+    n = a.count()
+    train = a.where("split = 'train'").count()
+    assert abs(train - 0.8 * n) <= 4 * (0.16 * n) ** 0.5

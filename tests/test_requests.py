@@ -155,3 +155,18 @@ def test_stream_error_summary_equals_batch(spark, sf):
     streamed = sorted(map(tuple, catalog.stream_request_error_summary(spark, sf).collect()))
     batch = sorted(map(tuple, catalog.request_error_summary(spark, sf).collect()))
     assert streamed == batch
+
+
+def test_records_go_through_the_same_rules(spark, tiny_model):
+    records = [dict(VALID), dict(VALID, payment_type=None), dict(VALID, trip_distance=float("nan"))]
+    frame = validation.requests_from_records(spark, records)
+    checked = {r.request_id: r.valid for r in validation.checked_requests(frame).collect()}
+    assert checked == {1: True, 2: False, 3: False}
+    scored = validation.score_requests(tiny_model, frame).collect()
+    assert len(scored) == 1 and scored[0].duration_log > 0
+
+
+@pytest.fixture(scope="module")
+def tiny_model(spark, data_root):
+    _, model_path = catalog.trained_forest(spark, f"{data_root}/sf0.001", "test_records")
+    return jobs.load_model(model_path)
