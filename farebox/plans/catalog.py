@@ -491,21 +491,23 @@ GROUP BY CAST(scored_at AS DATE), model_id
 
 # Streams over the folder of tables; each runs until it has caught up.
 
-TRIPS_FILE = "taxi_trips.parquet"
-REQUESTS_FILE = "trip_requests.parquet"
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    return streaming.stream_source(spark, table_path(tables_dir, name))
 
 
 def stream_silver_scheduled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips read as a stream, cleaned with the scheduled rules, appended to silver."""
     out = run_folder(spark, "stream_silver_scheduled")
-    q = streaming.stream_silver(spark, tables_dir, f"{out}/silver", f"{out}/checkpoint", TRIPS_FILE)
+    folder, pattern = _source(spark, tables_dir, "taxi_trips")
+    q = streaming.stream_silver(spark, folder, f"{out}/silver", f"{out}/checkpoint", pattern)
     streaming.wait_all(q)
     return read_table(spark, f"{out}/silver")
 
 
 def _stream_report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
     out = run_folder(spark, f"stream_{report}_report")
-    q = streaming.stream_report(spark, tables_dir, f"{out}/report", f"{out}/checkpoint", report, TRIPS_FILE)
+    folder, pattern = _source(spark, tables_dir, "taxi_trips")
+    q = streaming.stream_report(spark, folder, f"{out}/report", f"{out}/checkpoint", report, pattern)
     streaming.wait_all(q)
     return read_table(spark, f"{out}/report")
 
@@ -524,8 +526,9 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests read as a stream, validated and scored by the forest loaded once."""
     _, model_path = trained_forest(spark, tables_dir, "stream_score_requests")
     out = run_folder(spark, "stream_score_requests")
-    qs = streaming.stream_score(spark, jobs.load_model(model_path), tables_dir, f"{out}/scored",
-                                f"{out}/quarantine", f"{out}/checkpoint", REQUESTS_FILE)
+    folder, pattern = _source(spark, tables_dir, "trip_requests")
+    qs = streaming.stream_score(spark, jobs.load_model(model_path), folder, f"{out}/scored",
+                                f"{out}/quarantine", f"{out}/checkpoint", pattern)
     streaming.wait_all(qs)
     return read_table(spark, f"{out}/scored")
 
@@ -533,7 +536,8 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected requests by field and problem, kept up to date over the request stream."""
     out = run_folder(spark, "stream_request_error_summary")
-    q = streaming.stream_error_summary(spark, tables_dir, f"{out}/summary", f"{out}/checkpoint", REQUESTS_FILE)
+    folder, pattern = _source(spark, tables_dir, "trip_requests")
+    q = streaming.stream_error_summary(spark, folder, f"{out}/summary", f"{out}/checkpoint", pattern)
     streaming.wait_all(q)
     return read_table(spark, f"{out}/summary")
 
@@ -543,9 +547,10 @@ def stream_log_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, model_path = trained_forest(spark, tables_dir, "stream_log_predictions")
     out = run_folder(spark, "stream_log_predictions")
     log = f"{out}/log"
-    q = streaming.stream_log(spark, jobs.load_model(model_path), tables_dir,
+    folder, pattern = _source(spark, tables_dir, "trip_requests")
+    q = streaming.stream_log(spark, jobs.load_model(model_path), folder,
                              [table_path(tables_dir, "prediction_history")], log,
-                             jobs.model_id_for_today(), f"{out}/checkpoint", REQUESTS_FILE)
+                             jobs.model_id_for_today(), f"{out}/checkpoint", pattern)
     streaming.wait_all(q)
     return prediction_log.read_history(spark, [], log)
 

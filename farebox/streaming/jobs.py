@@ -42,6 +42,20 @@ def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.parquet(source_dir)
 
 
+def stream_source(spark: SparkSession, table_location: str) -> tuple[str, str]:
+    """The folder to watch and the file-name pattern for a stored Parquet table.
+
+    A table stored as one file is watched in its parent folder under its own name; a table
+    stored as a folder of part files is watched as that folder.
+    """
+    location = table_location.rstrip("/")
+    parent, name = location.rsplit("/", 1)
+    files = spark.read.parquet(location).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return parent, name
+    return location, "*.parquet"
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 

@@ -71,3 +71,14 @@ def test_stream_log_appends_each_request_once(spark, sf):
     batch = jobs.log_new_predictions(spark, table_path(sf, "trip_requests"), model_path, base,
                                      f"{out}/batch_log", "rf-test")
     assert set(ids) == {r.request_id for r in batch.select("request_id").collect()}
+
+
+def test_stream_source_for_file_and_folder_tables(spark, odd):
+    folder, pattern = streaming.stream_source(spark, table_path(odd, "taxi_trips"))
+    assert (folder, pattern) == (odd, "taxi_trips.parquet")
+    out = run_folder(spark, "test_stream_source")
+    spark.read.parquet(table_path(odd, "taxi_trips")).repartition(3).write.parquet(f"{out}/taxi_trips.parquet")
+    folder, pattern = streaming.stream_source(spark, f"{out}/taxi_trips.parquet")
+    assert (folder, pattern) == (f"{out}/taxi_trips.parquet", "*.parquet")
+    got = catalog.stream_silver_scheduled(spark, out).count()
+    assert got == cleaning.to_silver(spark.read.parquet(table_path(odd, "taxi_trips")), SCHEDULED).count()
