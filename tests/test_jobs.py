@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from conftest import as_rows
 from farebox.operators import cleaning, validation
 from farebox.operators.cleaning import SCHEDULED, STRICT
-from farebox.plans import catalog, jobs
+from farebox.plans import catalog, jobs, notebooks
+from farebox.sources import jdbc
 from farebox.sources.layouts import LEGACY_LAYOUT, conform_trips
 from farebox.workspace import run_folder, table_path
 
@@ -91,3 +92,24 @@ def test_score_table_quarantines_rejects(spark, tiny):
     assert scored.count() == checked.where("valid").count()
     assert quarantine.count() == checked.where("NOT valid").count()
     assert quarantine.where(F.col("errors").isNull()).count() == 0
+
+
+def test_exploration_run_writes_its_tables(spark, tiny):
+    out = run_folder(spark, "test_notebook")
+    summary = {(r.section, r.metric): r.value for r in
+               notebooks.strict_run(spark, table_path(tiny, "taxi_trips"), out).collect()}
+    assert summary[("profile", "raw_rows")] >= summary[("profile", "distinct_rows")]
+    assert summary[("clean", "silver_rows")] == spark.read.parquet(f"{out}/silver").count()
+    assert spark.read.parquet(f"{out}/correlations").count() == 256
+    assert {r.model for r in spark.read.parquet(f"{out}/model_comparison").collect()} == {"linear", "random_forest"}
+    assert len(jobs.load_model(f"{out}/model").stages) == 3
+    assert data_files(spark, f"{out}/box_stats") == 1
+
+
+def test_reconcile_counts(spark):
+    a = spark.range(5)
+    r = jdbc.reconcile(a, spark.range(5)).first()
+    assert (r.source_rows, r.target_rows, r.matches) == (5, 5, True)
+    assert jdbc.reconcile(a, spark.range(4)).first().matches is False
+    with pytest.raises(ValueError):
+        jdbc.read_jdbc(spark, "jdbc:unused", "silver_table", {}, split_column="trip_distance")
