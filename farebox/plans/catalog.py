@@ -263,6 +263,21 @@ def silver_month_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCHEMA_REPORT_SCHEMA = "column_name STRING, expected_type STRING, found_type STRING, status STRING"
 
+BRONZE_SCHEMA_CHECK_SQL = f"""
+WITH expected AS (
+  SELECT column_name AS name, {profiling.SPARK_TYPE_SQL} AS t
+  FROM information_schema.columns WHERE table_name = 'taxi_trips'
+), found AS (
+  SELECT column_name AS name, {profiling.SPARK_TYPE_SQL} AS t
+  FROM information_schema.columns WHERE table_name = 'legacy_trips'
+)
+SELECT coalesce(e.name, f.name) AS column_name, e.t AS expected_type, f.t AS found_type,
+       CASE WHEN e.name IS NULL THEN 'unexpected' WHEN f.name IS NULL THEN 'missing'
+            WHEN e.name = f.name AND e.t = f.t THEN 'ok' WHEN e.name = f.name THEN 'type_differs'
+            ELSE 'case_differs' END AS status
+FROM expected e FULL OUTER JOIN found f ON lower(e.name) = lower(f.name)
+"""
+
 
 def _whole_sql(c: str) -> str:
     return f"CASE WHEN isfinite({c}) AND {c} = floor({c}) THEN TRY_CAST({c} AS BIGINT) END"

@@ -29,6 +29,8 @@ CASES = {
     "box_stats": (catalog.box_stats, statistics.BOX_STATS_SQL),
     "exact_quantiles": (catalog.exact_quantiles, statistics.EXACT_QUANTILES_SQL),
     "bronze_copy": (catalog.bronze_copy, catalog.BRONZE_COPY_SQL),
+    "bronze_schema_check": (catalog.bronze_schema_check, catalog.BRONZE_SCHEMA_CHECK_SQL),
+    "schema_profile": (catalog.schema_profile, profiling.SCHEMA_PROFILE_SQL),
     "bronze_unify": (catalog.bronze_unify, catalog.BRONZE_UNIFY_SQL),
     "silver_strict_all_drops": (catalog.silver_strict_all_drops, catalog.SILVER_STRICT_ALL_DROPS_SQL),
     "silver_month_merge": (catalog.silver_month_merge, catalog.SILVER_MONTH_MERGE_SQL),
