@@ -495,6 +495,15 @@ def prediction_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction_log.daily_summary(history(spark, tables_dir))
 
 
+# When several rows share a request's latest scored_at and differ, any one may be kept, so
+# this statement is exact only for logs whose latest scorings are exact copies.
+PREDICTION_HISTORY_COMPACT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC) AS rn
+  FROM prediction_history
+) WHERE rn = 1
+"""
+
 PREDICTION_DAILY_SUMMARY_SQL = """
 SELECT CAST(scored_at AS DATE) AS scored_date, model_id, CAST(count(*) AS BIGINT) AS predictions,
        avg(duration_log) AS avg_duration_log, min(duration_log) AS min_duration_log,

@@ -37,6 +37,7 @@ CASES = {
     "assemble_features": (catalog.assemble_features, catalog.ASSEMBLE_FEATURES_SQL),
     "scale_features": (catalog.scale_features, catalog.SCALE_FEATURES_SQL),
     "prediction_daily_summary": (catalog.prediction_daily_summary, catalog.PREDICTION_DAILY_SUMMARY_SQL),
+    "prediction_history_compact": (catalog.prediction_history_compact, catalog.PREDICTION_HISTORY_COMPACT_SQL),
     "stream_silver_scheduled": (catalog.stream_silver_scheduled, cleaning.SCHEDULED_SILVER_SQL),
     "stream_avg_duration_by_hour": (catalog.stream_avg_duration_by_hour, reports.HOURLY_REPORT_SQL),
     "stream_payment_analysis": (catalog.stream_payment_analysis, reports.PAYMENT_REPORT_SQL),
