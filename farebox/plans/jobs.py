@@ -164,9 +164,14 @@ def score_request_table(spark: SparkSession, requests_path: str, model_path: str
     """
     model = load_model(model_path)
     checked = validation.checked_requests(read_table(spark, requests_path))
-    write_table(validation.score(model, validation.valid_requests(checked))
-                .select(*validation.SCORED_REQUEST_COLUMNS), scored_path)
-    write_table(validation.rejected_requests(checked), quarantine_path)
+    # Both outputs come from one parse of the bodies.
+    checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(validation.score(model, validation.valid_requests(checked))
+                    .select(*validation.SCORED_REQUEST_COLUMNS), scored_path)
+        write_table(validation.rejected_requests(checked), quarantine_path)
+    finally:
+        checked.unpersist()
     return read_table(spark, scored_path)
 
 
