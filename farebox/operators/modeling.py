@@ -130,12 +130,16 @@ class SplitData:
 
 
 def split_for_training(df: DataFrame, target: str, train_fraction: float = 0.8,
-                       seed: int = SEED) -> SplitData:
+                       seed: int = SEED, features: tuple[str, ...] | None = None) -> SplitData:
     """Renames the target to ``label``, draws the split once and persists it.
 
     Persisting keeps train and test fixed while several models are fitted and scored;
-    lost blocks are recomputed from the same seeded, deterministic plan.
+    lost blocks are recomputed from the same seeded, deterministic plan.  With
+    ``features``, only those columns and the target are kept, so the cache holds what
+    training needs and nothing else.
     """
+    if features is not None:
+        df = df.select(*features, target)
     frame = spread(with_split(rename_label(df, target), train_fraction, seed))
     frame.persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(frame)

@@ -356,7 +356,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _comparison(data: DataFrame, target: str, features: tuple[str, ...]) -> DataFrame:
-    split = modeling.split_for_training(data, target, 0.8, modeling.SEED)
+    split = modeling.split_for_training(data, target, 0.8, modeling.SEED, features)
     regressors = {"linear": modeling.linear_regressor(), "random_forest": modeling.forest_regressor()}
     return modeling.compare(split, features, regressors)
 
@@ -405,7 +405,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of strict silver scored, and rows whose prediction changed after save and load."""
     out = run_folder(spark, "model_roundtrip")
     data = labelled_strict(spark, tables_dir)
-    split = modeling.split_for_training(strict_silver(spark, tables_dir), "trip_duration")
+    split = modeling.split_for_training(strict_silver(spark, tables_dir), "trip_duration",
+                                        features=modeling.FEATURES)
     try:
         model = modeling.fit(split.train, modeling.FEATURES, modeling.forest_regressor())
     finally:

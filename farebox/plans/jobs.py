@@ -115,7 +115,7 @@ def train_forest(spark: SparkSession, silver_path: str, model_path: str,
     ``model_path``.  Returns one row: train_rows, test_rows, skipped_rows (rows with a null
     or NaN feature), num_trees and held-out mae, rmse, r2.
     """
-    split = modeling.split_for_training(read_table(spark, silver_path), target, 0.8, seed)
+    split = modeling.split_for_training(read_table(spark, silver_path), target, 0.8, seed, features)
     try:
         counts = modeling.split_counts(split, features).first()
         model = modeling.fit(split.train, features, modeling.forest_regressor(trees, seed))
