@@ -22,7 +22,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.llm import common
 
@@ -180,11 +179,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, decoded], ["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([
-        T.StructField("id", rows.schema["id"].dataType),
-        T.StructField("ids", T.ArrayType(T.IntegerType())),
-        T.StructField("decoded", T.StringType()),
-    ])
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded string"
     return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from farebox import workspace
 
 #: Text bytes that one slice of an Arrow batch holds at most, unless a single text is longer.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.llm import common
 from farebox.llm.common import checkpointed
@@ -64,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column("id"), values], ["id", "fingerprint"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), T.StructField("fingerprint", T.LongType())])
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long"
     return rows.mapInArrow(hashed, schema)
 
 
@@ -160,6 +159,16 @@ def near_duplicates(
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group: that of the smallest id.
+
+    Rows that repeat an id are one document; rows without an id stay.
+    """
+    groups = near_duplicates(docs, shingle_words, radius, id_col)
+    gone = groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+
+
 def hexadecimal(column: str) -> F.Column:
     """A 64-bit fingerprint as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(column), 16, "0"))
