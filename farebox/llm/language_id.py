@@ -24,8 +24,9 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Probability of a letter that no model has seen.
 UNSEEN = 1 / 65536
-#: Spread, in standard deviations, that a text of a language may show before it is rejected.
-LIMIT = 8.0
+#: What a text may cost per letter beyond its language's mean before it is rejected: so many
+#: standard deviations, and so many nats, which also admits texts that mix learned languages.
+LIMIT, ALLOWANCE = 8.0, 1.5
 SPACE = 32
 
 
@@ -143,7 +144,7 @@ class LanguageModels:
         odds = np.exp((entropy.min(axis=1)[:, None] - entropy) * np.sqrt(letters)[:, None])
         mean, between, within = self.limits[best].T
         with np.errstate(invalid="ignore"):
-            beyond = entropy.min(axis=1) > mean + LIMIT * np.hypot(between, within / np.sqrt(np.maximum(letters, 1))) + 0.1
+            beyond = entropy.min(axis=1) > mean + LIMIT * np.hypot(between, within / np.sqrt(np.maximum(letters, 1))) + ALLOWANCE
         names = [self.names[i] if n else "und" for i, n in zip(best, letters)]
         return names, np.where(letters > 0, 1 / odds.sum(axis=1), 0.0), beyond | (letters == 0)
 
