@@ -22,30 +22,55 @@ from farebox.llm.common import checkpointed
 #: Lines of fewer words are left alone; shorter lines than the second are compared exactly only.
 MIN_WORDS, MIN_NEAR_WORDS = 3, 8
 
+#: Lines of a document at most, a power of two.
+_LINES = 1 << 31
+
+#: So many lines (about 50 MB of places) are sent to every task; more are joined by a shuffle.
+SENT_LINES = 2_000_000
+
 #: Variant keys are added and subtracted modulo this power of two.
 _MODULUS = 1 << 60
 
 
 def lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, line_no, words)`` of every line of ``MIN_WORDS`` words or more; lines count from 0."""
-    numbered = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    words = F.split(F.regexp_replace("line", r"^[\s]+|[\s]+$", ""), r"\s+")
-    return numbered.select("id", "line_no", words.alias("words")).where((F.size("words") >= MIN_WORDS) & F.col("id").isNotNull())
+    """``(place, line)`` of every line of ``MIN_WORDS`` words or more, without spaces around it.
+
+    ``place`` orders all lines by document id and line number, counted from 0.
+    """
+    parts = F.transform(F.split(text_col, "\n"), lambda line: F.trim(line))
+    numbered = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(parts).alias("line_no", "line"))
+    place = F.col("id").cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")
+    return numbered.where(_words() >= MIN_WORDS).select(place.cast("decimal(38,0)").alias("place"), "line")
+
+
+def id_of(place: str) -> F.Column:
+    return F.floor(F.col(place) / F.lit(_LINES).cast("decimal(10,0)")).cast("long")
+
+
+def line_of(place: str) -> F.Column:
+    return F.pmod(F.col(place), F.lit(_LINES).cast("decimal(38,0)")).cast("int")
+
+
+def _words() -> F.Column:
+    """Number of words of a line; they are parted by single spaces."""
+    return F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
 
 
 def line_key() -> list[F.Column]:
-    """128 bits that identify a line's words."""
-    return [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2")]
+    """128 bits that identify a line."""
+    return [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
 
 
-def half_keys() -> F.Column:
+def half_keys() -> dict[str, F.Column]:
     """Keys of a line's halves, for partners of the same length and one word shorter or longer."""
-    size = F.size("words")
-    keys = []
-    for length in (size, size - 1):
+    keys = {}
+    for shorter in (0, 1):
+        length = F.col("words") - shorter
         half = F.floor(length / 2).cast("int")
-        keys += [F.xxhash64(length, F.lit(0), F.slice("words", 1, half)), F.xxhash64(length, F.lit(1), F.slice("words", size - half + 1, half))]
-    return F.when(size >= MIN_NEAR_WORDS, F.array(*keys))
+        for end, count in enumerate((half, -half)):
+            part = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
+            keys[f"half{shorter}{end}"] = F.when(F.col("words") >= MIN_NEAR_WORDS, F.xxhash64(length, F.lit(end), part))
+    return keys
 
 
 def _bond(left: F.Column, right: F.Column) -> F.Column:
@@ -85,9 +110,9 @@ def within_one_word(left: str, right: str) -> F.Column:
 
 def near_lines(every: DataFrame) -> DataFrame:
     """``(place, kept)``: first occurrences of lines within one word of an earlier line."""
-    distinct = every.select(*line_key(), F.struct("id", "line_no").alias("place"), half_keys().alias("halves")).groupBy("key", "key2").agg(
-        F.min("place").alias("place"), F.first("halves").alias("halves"))
-    halves = distinct.select("place", F.explode("halves").alias("half"))
+    keyed = every.withColumn("words", _words()).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
+    distinct = keyed.groupBy("key", "key2").agg(F.min("place").alias("place"), *(F.min(name).alias(name) for name in half_keys()))
+    halves = distinct.where("half00 IS NOT NULL").select("place", F.explode(F.array(*half_keys())).alias("half"))
     number = F.xxhash64("place")
 
     def shared(rows: DataFrame, by: str) -> DataFrame:
@@ -95,10 +120,11 @@ def near_lines(every: DataFrame) -> DataFrame:
         found = rows.groupBy(by).agg(F.min(number).alias("a"), F.max(number).alias("b")).where("a <> b")
         return rows.join(found, by, "left_semi")
 
-    candidates = shared(halves, "half").select("place.*").distinct()
-    words = checkpointed(
-        every.where(F.size("words") >= MIN_NEAR_WORDS).join(candidates, ["id", "line_no"], "left_semi")
-        .select(F.struct("id", "line_no").alias("place"), "words").dropDuplicates(["place"]))
+    candidates = checkpointed(shared(halves, "half").select("place").distinct())
+    if candidates.count() <= SENT_LINES:
+        candidates = F.broadcast(candidates)
+    found = every.join(candidates, "place", "left_semi").dropDuplicates(["place"])
+    words = checkpointed(found.select("place", F.split("line", " ").alias("words")))
 
     alike = checkpointed(shared(variants(words), "variant"))
     shorter, whole = alike.where("position >= 0"), alike.where("position < 0")
@@ -115,20 +141,19 @@ def near_lines(every: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that goes: its id and ``line_no``, the earlier ``kept_id`` and ``kept_line``, ``near``.
 
-    ``near`` is true where the earlier line differs by one word.  White space around and
-    between words does not count.  Null and empty texts have no lines that could go; rows
-    without an id take no part; rows that repeat an id are one document.
+    ``near`` is true where the earlier line differs by one word.  Spaces around a line do
+    not count.  Null and empty texts have no lines that could go; rows
+    without an id take no part; rows that repeat an id are one document.  Ids are integers.
     """
     every = lines(docs, id_col, text_col)
-    occurrences = every.select(*line_key(), F.struct("id", "line_no").alias("place"))
+    occurrences = every.select(*line_key(), "place")
     firsts = occurrences.groupBy("key", "key2").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    near = near_lines(every).select(F.col("place").alias("first"), "kept")
-    kept = firsts.join(near, "first", "left").where("copies > 1 OR kept IS NOT NULL")
-    gone = occurrences.join(kept, ["key", "key2"]).where("kept IS NOT NULL OR place <> first")
-    earlier = F.coalesce("kept", "first")
+    near = near_lines(every).select(F.col("place").alias("first"), F.col("kept").alias("near"))
+    kept = firsts.join(near, "first", "left").where("copies > 1 OR near IS NOT NULL")
+    gone = occurrences.join(kept, ["key", "key2"]).where("near IS NOT NULL OR place <> first").withColumn("kept", F.coalesce("near", "first"))
     return gone.select(
-        F.col("place.id").alias(id_col), F.col("place.line_no").alias("line_no"), earlier["id"].alias("kept_id"),
-        earlier["line_no"].alias("kept_line"), F.col("kept").isNotNull().alias("near")).distinct()
+        id_of("place").alias(id_col), line_of("place").alias("line_no"), id_of("kept").alias("kept_id"),
+        line_of("kept").alias("kept_line"), F.col("near").isNotNull().alias("near")).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
