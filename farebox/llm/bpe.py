@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm import common
 
-#: Marks a tree leaf without a mergeable pair; larger than any rank and position.
-NO_PAIR = 1 << 80
 #: Words that one worker remembers, and the longest word it keeps, in bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 40
+REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 40
 
 
 def byte_symbols() -> list[str]:
@@ -59,9 +57,10 @@ class WordVocabulary:
         self.tokens = [""] * (max([*ids.values(), *special.values()]) + 1)
         for token, i in [*ids.items(), *special.items()]:
             self.tokens[i] = token
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        #: (left id, right id) of each mergeable pair, with its rank and the merged id.
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        #: Rank of each mergeable pair of ids, and the merged id of each rank.
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.results = [ids[a + b] for a, b in pairs]
         symbols = byte_symbols()
         self.inner = [ids[s] for s in symbols]
         self.last = [ids[s + self.end] for s in symbols]
@@ -69,57 +68,69 @@ class WordVocabulary:
         # The file's \s is Unicode's White_Space, which leaves out the separators U+001C to U+001F.
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", r"[^\p{White_Space}"))
         self.specials = regex.compile(b"(" + b"|".join(map(regex.escape, self.special)) + b")") if special else None
+        #: Ids by piece of text between white space, and by lower-cased word within it.
         self.remembered: dict[bytes, bytes] = {}
+        self.words_seen: dict[str, list[int]] = {}
 
     def merged(self, word: bytes) -> list[int]:
         """Token ids of one word of UTF-8 bytes."""
-        symbols = [self.inner[b] for b in word]
+        inner = self.inner
+        symbols = [inner[b] for b in word]
         symbols[-1] = self.last[word[-1]]
-        count, merges = len(symbols), self.merges
+        count = len(symbols)
         if count == 1:
             return symbols
-        width = 1 << (count - 2).bit_length() if count > 2 else 1
-        tree = [NO_PAIR] * (2 * width)
-        for i in range(count - 1):
-            if pair := merges.get((symbols[i], symbols[i + 1])):
-                tree[width + i] = pair[0] << 40 | i
-        for node in range(width - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-        if tree[1] == NO_PAIR:
-            return symbols
+        # A leaf holds rank * count + position, so the root is the leftmost pair of lowest rank.
+        rank, none = self.ranks.get, len(self.results) * count
+        leaves = []
+        for i, pair in enumerate(zip(symbols, symbols[1:])):
+            found = rank(pair)
+            leaves.append(none if found is None else found * count + i)
+        width = 1 << (count - 2).bit_length()
+        level = leaves + [none] * (width - count + 1)
+        tree = level
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            tree = level + tree
+        tree.insert(0, none)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-
-        def put(i: int, value: int) -> None:
-            node = width + i
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                node >>= 1
-                least = value if value < other else other
-                if tree[node] == least:
-                    return
-                tree[node] = value = least
-
-        def rank(i: int, j: int) -> int:
-            pair = merges.get((symbols[i], symbols[j]))
-            return pair[0] << 40 | i if pair else NO_PAIR
-
-        while (root := tree[1]) != NO_PAIR:
-            i = root & ((1 << 40) - 1)
+        while tree[1] < none:
+            lowest, i = divmod(tree[1], count)
             j = after[i]
-            symbols[i] = merges[symbols[i], symbols[j]][1]
-            symbols[j] = -1
-            after[i] = k = after[j]
+            h, k = before[i], after[j]
+            symbols[i], symbols[j], after[i] = self.results[lowest], -1, k
+            # The merged symbol makes new pairs with both neighbours; its right part's pair is gone.
+            found = None
             if k < count:
                 before[k] = i
-            if j < count - 1:
-                put(j, NO_PAIR)
-            put(i, rank(i, k) if k < count else NO_PAIR)
-            if (h := before[i]) >= 0:
-                put(h, rank(h, i))
+                found = rank((symbols[i], symbols[k]))
+            changes = [(i, none if found is None else found * count + i)]
+            if k < count:
+                changes.append((j, none))
+            if h >= 0:
+                found = rank((symbols[h], symbols[i]))
+                changes.append((h, none if found is None else found * count + h))
+            for node, value in changes:
+                node += width
+                while node and tree[node] != value:
+                    tree[node] = value
+                    other = tree[node ^ 1]
+                    node >>= 1
+                    if other < value:
+                        value = other
         return [s for s in symbols if s >= 0]
 
+    def word(self, word: str) -> list[int]:
+        """Token ids of one lower-cased word, remembered if short."""
+        known = self.words_seen
+        if (ids := known.get(word)) is None:
+            ids = self.merged(word.encode())
+            if len(word) <= REMEMBERED_BYTES:
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                known[word] = ids
+        return ids
+
     def chunk(self, raw: bytes) -> bytes:
         """Ids, as packed 32-bit integers, of a piece of text without ASCII white space."""
         ids: list[int] = []
@@ -130,7 +141,7 @@ class WordVocabulary:
             text = unicodedata.normalize("NFC", part.decode("utf-8", "replace"))
             # Letters are lower-cased one by one, so a final capital sigma gets no final form.
             for word in self.words.findall(text.replace("Σ", "σ").lower()):
-                ids += self.merged(word.encode())
+                ids += self.word(word)
         return array("i", ids).tobytes()
 
     def encode(self, text: bytes) -> np.ndarray:
