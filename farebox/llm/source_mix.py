@@ -108,10 +108,10 @@ def draw(id_col: str, seed: int) -> F.Column:
 
 
 def plan(members: DataFrame, targets: dict, repeats: int = 2, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
-    """``(pattern, copies, cut)``: what the mix takes of each membership pattern.
+    """``(pattern, copies, cut, single)``: what the mix takes of each membership pattern.
 
     ``members`` has an id, ``sources`` (array of names, null allowed) and ``size``.  A text is
-    taken ``copies`` times, and once more if :func:`draw` puts it at ``cut`` or before.
+    taken ``copies`` times, and once more if :func:`draw` puts it at ``cut`` or before, or at ``single``.
     """
     drawn = members.select(pattern_key().alias("pattern"), "sources", "size", draw(id_col, seed).alias("draw"))
     totals = drawn.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
@@ -128,12 +128,19 @@ def plan(members: DataFrame, targets: dict, repeats: int = 2, seed: int = 1, id_
     edge = drawn.withColumn("bucket", bucket).join(
         last.select("pattern", "rest", "last.*"), ["pattern", "bucket"]).groupBy("pattern", "rest", "before", "draw").agg(
         F.sum("size").alias("size"))
-    nearest = edge.withColumn(
-        "before", F.expr("before + sum(size) OVER (PARTITION BY pattern ORDER BY draw) - size")
-    ).where("before + size / 2 <= rest").groupBy("pattern").agg(F.max("draw").alias("cut"))
+    within = edge.withColumn("before", F.expr("before + sum(size) OVER (PARTITION BY pattern ORDER BY draw) - size"))
+    nearest = within.where("before + size / 2 <= rest").groupBy("pattern").agg(
+        F.max("draw").alias("cut"), F.max(F.col("before") + F.col("size")).alias("reached"))
     before_edge = F.shiftleft(F.col("last.bucket"), 63 - BUCKET_BITS) - 1
-    cuts = last.join(nearest, "pattern", "left").select("pattern", F.coalesce("cut", before_edge).alias("cut"))
-    return shares.join(cuts, "pattern", "left").select("pattern", "copies", F.coalesce("cut", F.lit(-1)).alias("cut"))
+    cuts = last.join(nearest, "pattern", "left").select(
+        "pattern", F.coalesce("cut", before_edge).alias("cut"), (F.col("rest") - F.coalesce("reached", "last.before")).alias("missing"))
+
+    # One more text whose size comes nearest to what is still missing.
+    left_over = F.abs(F.col("missing") - F.col("size"))
+    single = drawn.join(cuts, "pattern").where((F.col("draw") > F.col("cut")) & (left_over < F.abs("missing"))).groupBy("pattern").agg(
+        F.min(F.struct(left_over.alias("left_over"), "draw")).alias("single"))
+    return shares.join(cuts, "pattern", "left").join(single, "pattern", "left").select(
+        "pattern", "copies", F.coalesce("cut", F.lit(-1)).alias("cut"), F.coalesce("single.draw", F.lit(-1)).alias("single"))
 
 
 def sized(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -148,7 +155,8 @@ def source_sizes(sizes: DataFrame) -> dict[str | None, int]:
 
 def copies(docs: DataFrame, planned: DataFrame, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``copies``, how often the plan takes each row; ``docs`` needs ``sources``."""
-    extra = F.when(draw(id_col, seed) <= F.col("planned.cut"), 1).otherwise(0)
+    place = draw(id_col, seed)
+    extra = F.when((place <= F.col("planned.cut")) | (place == F.col("planned.single")), 1).otherwise(0)
     joined = docs.withColumn("pattern", pattern_key()).alias("docs").join(planned.alias("planned"), "pattern", "left")
     return joined.select("docs.*", (F.coalesce("planned.copies", F.lit(0)) + extra).cast("long").alias("copies")).drop("pattern")
 
