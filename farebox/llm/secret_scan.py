@@ -39,7 +39,7 @@ WINDOW, PLAIN = 24, 6
 #: Buckets of word hashes and of shapes; each ends with one for a place beyond the text.
 WORDS, SHAPES = (1 << 12) + 1, 10 * 8 * 4 + 1
 #: Features of a token: name, distance of the token they look at, and buckets.
-FEATURES = [("shape", d, SHAPES) for d in (-1, 0, 1)] + [("word", d, WORDS) for d in (-3, -2, -1, 0, 1)] + [("file", 0, 16)]
+FEATURES = [("shape", d, SHAPES) for d in (-1, 0, 1)] + [("word", d, WORDS) for d in (-3, -2, -1, 1)] + [("file", 0, 16)]
 
 #: Kind of each ASCII character: 0 white space, 1 sign, 2 lower case, 3 upper case, 4 digit.
 #: The last entry stands for all characters beyond ASCII.
@@ -222,7 +222,13 @@ def training_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.nd
     around = secrets - draw.integers(2, WINDOW - 2, len(secrets))
     begins = np.clip(np.concatenate([around, draw.integers(0, len(labels), PLAIN * len(secrets) + 200)]), 0, len(labels) - WINDOW)
     at = begins[:, None] + np.arange(WINDOW)
-    return np.moveaxis(tokens.features[:, at], 0, 2), labels[at]
+    features = np.moveaxis(tokens.features[:, at], 0, 2).copy()
+    # Half of the surroundings are hidden at random, so that no feature relies on another.
+    ends = np.cumsum([buckets for *_, buckets in FEATURES]) - 1
+    for column, (name, distance, _) in enumerate(FEATURES):
+        if name != "file" and (name, distance) != ("shape", 0):
+            features[draw.random(len(at)) < 0.5, :, column] = ends[column]
+    return features, labels[at]
 
 
 def learned_field(docs: DataFrame, sample_chars: int = 10_000_000, text_col: str = "text") -> SecretField | None:

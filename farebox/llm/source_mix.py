@@ -3,8 +3,8 @@
 Texts are grouped by membership pattern: the set of sources that hold them.  A min-cost flow
 routes each pattern's words to the quotas of its sources; every further repetition of the same
 words costs more, so nothing is repeated while unused words can serve.  A pattern's flow
-becomes whole copies of all its texts plus one seeded share of them, cut where the running
-size comes nearest to the rest.
+becomes whole copies of all its texts plus one seeded share of them, cut before the running
+size exceeds the rest.
 
 Only one row per pattern reaches the session; texts stay in the cluster.
 """
@@ -118,7 +118,8 @@ def plan(members: DataFrame, targets: dict, repeats: int = 2, seed: int = 1, id_
     names = {tuple(sorted(set(r.sources), key=lambda s: (s is None, s or ""))): r for r in totals}
     taken = routed({sources: r["size"] for sources, r in names.items()}, targets, repeats)
     rows = [(r.pattern, *divmod(taken[s], r["size"])) if r["size"] else (r.pattern, 0, 0) for s, r in names.items()]
-    shares = members.sparkSession.createDataFrame(rows, "pattern string, copies long, rest long")
+    # Tables of one row per pattern are as small as what reached the session, so every task gets them.
+    shares = F.broadcast(members.sparkSession.createDataFrame(rows, "pattern string, copies long, rest long"))
 
     bucket = F.shiftright("draw", 63 - BUCKET_BITS)
     buckets = drawn.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
@@ -126,18 +127,18 @@ def plan(members: DataFrame, targets: dict, repeats: int = 2, seed: int = 1, id_
     last = running.join(shares, "pattern").where("before < rest").groupBy("pattern", "copies", "rest").agg(
         F.max_by(F.struct("bucket", "before"), "bucket").alias("last"))
     edge = drawn.withColumn("bucket", bucket).join(
-        last.select("pattern", "rest", "last.*"), ["pattern", "bucket"]).groupBy("pattern", "rest", "before", "draw").agg(
+        F.broadcast(last.select("pattern", "rest", "last.*")), ["pattern", "bucket"]).groupBy("pattern", "rest", "before", "draw").agg(
         F.sum("size").alias("size"))
     within = edge.withColumn("before", F.expr("before + sum(size) OVER (PARTITION BY pattern ORDER BY draw) - size"))
-    nearest = within.where("before + size / 2 <= rest").groupBy("pattern").agg(
+    fitting = within.where("before + size <= rest").groupBy("pattern").agg(
         F.max("draw").alias("cut"), F.max(F.col("before") + F.col("size")).alias("reached"))
     before_edge = F.shiftleft(F.col("last.bucket"), 63 - BUCKET_BITS) - 1
-    cuts = last.join(nearest, "pattern", "left").select(
+    cuts = last.join(fitting, "pattern", "left").select(
         "pattern", F.coalesce("cut", before_edge).alias("cut"), (F.col("rest") - F.coalesce("reached", "last.before")).alias("missing"))
 
     # One more text whose size comes nearest to what is still missing.
     left_over = F.abs(F.col("missing") - F.col("size"))
-    single = drawn.join(cuts, "pattern").where((F.col("draw") > F.col("cut")) & (left_over < F.abs("missing"))).groupBy("pattern").agg(
+    single = drawn.join(F.broadcast(cuts), "pattern").where((F.col("draw") > F.col("cut")) & (left_over < F.abs("missing"))).groupBy("pattern").agg(
         F.min(F.struct(left_over.alias("left_over"), "draw")).alias("single"))
     return shares.join(cuts, "pattern", "left").join(single, "pattern", "left").select(
         "pattern", "copies", F.coalesce("cut", F.lit(-1)).alias("cut"), F.coalesce("single.draw", F.lit(-1)).alias("single"))
@@ -157,7 +158,7 @@ def copies(docs: DataFrame, planned: DataFrame, seed: int = 1, id_col: str = "do
     """``docs`` with ``copies``, how often the plan takes each row; ``docs`` needs ``sources``."""
     place = draw(id_col, seed)
     extra = F.when((place <= F.col("planned.cut")) | (place == F.col("planned.single")), 1).otherwise(0)
-    joined = docs.withColumn("pattern", pattern_key()).alias("docs").join(planned.alias("planned"), "pattern", "left")
+    joined = docs.withColumn("pattern", pattern_key()).alias("docs").join(F.broadcast(planned).alias("planned"), "pattern", "left")
     return joined.select("docs.*", (F.coalesce("planned.copies", F.lit(0)) + extra).cast("long").alias("copies")).drop("pattern")
 
 
@@ -174,7 +175,7 @@ def mixed_sizes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     chosen = copies(members, plan(members, targets, id_col=id_col), id_col=id_col)
     names = [(source, words[source], float(targets[source])) for source in words]
     named = docs.sparkSession.createDataFrame(names, "name string, source_size long, target double")
-    return chosen.join(named, chosen.source.eqNullSafe(named.name)).select(
+    return chosen.join(F.broadcast(named), chosen.source.eqNullSafe(named.name)).select(
         id_col, "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 
