@@ -22,13 +22,13 @@ from pyspark.sql import types as T
 
 from farebox.sources.layouts import REQUEST_FIELDS
 
+#: Name of the column that tells whether a body is anything but one JSON object.
 CORRUPT = "_corrupt_body"
 
-# One text value per required field, plus the raw text of a body that is not one object.
-BODY_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in REQUEST_FIELDS.fields]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
+# One text value per required field.
+BODY_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in REQUEST_FIELDS.fields])
+
+WHITE_SPACE = " \t\n\r\f\v"
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,36 +41,46 @@ NON_FINITE_TEXT = r'(?i)^"?[+-]?(nan|inf|infinity)"?$'
 _EXACT = T.DecimalType(38, 18)
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def parse_body(body: str | Column) -> Column:
-    """The body parsed into a struct of field texts; ``_corrupt_body`` is set when the
-    body is not a single JSON object (arrays, scalars, ``null``, truncated text)."""
+    """The body parsed into a struct of field texts and ``_corrupt_body``, which is true when
+    the body is not a single JSON object (null, arrays, scalars, truncated or further text).
+
+    The body is read as the only element of an array, so that text after the object counts.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, BODY_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(BODY_TEXT_SCHEMA), {"allowSingleQuotes": "false"})
 
+    def only(found: Column) -> Column:
+        first = F.get(found, F.lit(0))
+        single = (F.size(found) == 1) & first.isNotNull() & F.endswith(trimmed(b), F.lit("}"))
+        return F.struct(*(first[f.name].alias(f.name) for f in BODY_TEXT_SCHEMA), (~F.coalesce(single, F.lit(False))).alias(CORRUPT))
 
-def body_unparsable(corrupt: Column, body: Column) -> Column:
-    """True when the body is null, blank or not one JSON object (``corrupt`` is the
-    ``_corrupt_body`` text of :func:`parse_body`)."""
-    return body.isNull() | (F.trim(body) == "") | corrupt.isNotNull()
+    # The lambda binds the parsed array, so the body is parsed once however often it is used.
+    return F.get(F.transform(F.array(elements), only), F.lit(0))
 
 
 def field_value(text: Column, data_type: T.DataType) -> Column:
     """The accepted typed value of a field's text, or null when it is not accepted."""
-    t = F.trim(text)
+    t = trimmed(text)
     numeric = t.rlike(DECIMAL_TEXT)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         d = t.try_cast(T.DoubleType())
         return F.when(numeric & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
-    exact = t.try_cast(_EXACT)
+    exact, number = t.try_cast(_EXACT), t.try_cast(T.DoubleType())
     # Without an exponent the text itself says whether it is whole (digits, then at most a
-    # point and zeros), so no fraction can hide below the exact type's scale.
-    whole = F.when(t.rlike("[eE]"), exact == F.floor(exact)).otherwise(t.rlike(WHOLE_TEXT))
+    # point and zeros); with one, the double shows a fraction below the exact type's scale.
+    whole = F.when(t.rlike("[eE]"), (exact == F.floor(exact)) & (number == F.floor(number))).otherwise(t.rlike(WHOLE_TEXT))
     return F.when(numeric & whole, exact.try_cast(data_type))
 
 
 def field_problem(text: Column, value: Column) -> Column:
     """``missing``, ``non_finite`` or ``invalid`` for a rejected field; null when accepted."""
-    t = F.trim(text)
+    t = trimmed(text)
     overflow = t.rlike(DECIMAL_TEXT) & F.abs(t.try_cast(T.DoubleType())).eqNullSafe(F.lit(float("inf")))
     return (
         F.when(text.isNull(), F.lit("missing"))

@@ -75,11 +75,6 @@ CALENDAR_PARTS = {
 }
 
 
-def null_flag(c: str | Column) -> Column:
-    """1 when the value is null, else 0 (NaN is a value)."""
-    return _col(c).isNull().cast("int")
-
-
 def is_present(c: str, floating: bool = False) -> Column:
     """Not null and, for a floating column, not NaN."""
     present = F.col(c).isNotNull()

@@ -158,16 +158,6 @@ def funnel(df: DataFrame, recipes: tuple[Recipe, ...] = (STRICT, SCHEDULED, EXPL
     return counts.select(F.inline(rows))
 
 
-def drop_incomplete(df: DataFrame, cols: tuple[str, ...] | None = None) -> DataFrame:
-    """Drops rows with a null, or NaN in a floating column, among ``cols`` (all by default)."""
-    cols = tuple(df.columns) if cols is None else tuple(cols)
-    floating = tuple(
-        f.name for f in df.schema.fields
-        if f.name in cols and isinstance(f.dataType, (T.DoubleType, T.FloatType))
-    )
-    return df.where(tf.complete(cols, floating))
-
-
 # The same recipes in DuckDB SQL, used as an independent statement of the rules.
 MINUTES_SQL = (
     "(epoch(date_trunc('second', tpep_dropoff_datetime))"

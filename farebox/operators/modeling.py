@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import complete
-from farebox.operators.parallelism import spread
 from farebox.operators.sampling import rename_label, with_split
 
 # The six model features, in vector order.
@@ -106,11 +105,15 @@ def metrics(scored: DataFrame, label: str = "label", prediction: str = "predicti
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.when(F.var_pop(label) > 0, F.var_pop(label))))
+        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.when(F.min(label) != F.max(label), F.var_pop(label))))
         .alias("r2"),
     )
 
 
+#: Tasks that the passes over the training rows run in.
+TRAINING_PARTITIONS = 16
+
+
 @dataclass
 class SplitData:
     """A persisted labelled frame with a ``split`` column and its train and test parts."""
@@ -130,17 +133,20 @@ class SplitData:
 
 
 def split_for_training(df: DataFrame, target: str, train_fraction: float = 0.8,
-                       seed: int = SEED, features: tuple[str, ...] | None = None) -> SplitData:
+                       seed: int = SEED, features: tuple[str, ...] | None = None,
+                       partitions: int = TRAINING_PARTITIONS) -> SplitData:
     """Renames the target to ``label``, draws the split once and persists it.
 
     Persisting keeps train and test fixed while several models are fitted and scored;
     lost blocks are recomputed from the same seeded, deterministic plan.  With
     ``features``, only those columns and the target are kept, so the cache holds what
-    training needs and nothing else.
+    training needs and nothing else.  The rows are dealt over ``partitions`` tasks, whatever
+    the input's files and the cluster, because a forest depends on how its rows are dealt.
+    Raise it for large tables, to about one per few million rows.
     """
     if features is not None:
         df = df.select(*features, target)
-    frame = spread(with_split(rename_label(df, target), train_fraction, seed))
+    frame = with_split(rename_label(df, target), train_fraction, seed).repartition(partitions)
     frame.persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(frame)
 

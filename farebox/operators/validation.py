@@ -26,9 +26,9 @@ def checked_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     # Parse each body exactly once: the one-element inline is a generator, which later
     # filters and projections cannot inline the parse into.
     texts = {name: f"_text_{name}" for name in REQUEST_FIELD_NAMES}
-    with_parsed = requests.select("*", F.inline_outer(F.array(rf.parse_body(body))))
+    with_parsed = requests.select("*", F.inline(F.array(rf.parse_body(body))))
     with_parsed = with_parsed.withColumnsRenamed(texts)
-    unparsable = rf.body_unparsable(F.col(rf.CORRUPT), F.col(body))
+    unparsable = F.col(rf.CORRUPT)
     values = {f.name: rf.field_value(F.col(texts[f.name]), f.dataType) for f in REQUEST_FIELDS.fields}
     entries = [
         F.struct(F.lit(name).alias("field"),

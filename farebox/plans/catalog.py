@@ -496,6 +496,12 @@ def prediction_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction_log.daily_summary(history(spark, tables_dir))
 
 
+def scoring_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long requests waited for their logged prediction, and how many still have none, per day."""
+    requests = spark.read.parquet(table_path(tables_dir, "trip_requests"))
+    return prediction_log.backlog_by_day(requests, history(spark, tables_dir))
+
+
 # When several rows share a request's latest scored_at and differ, any one may be kept, so
 # this statement is exact only for logs whose latest scorings are exact copies.
 PREDICTION_HISTORY_COMPACT_SQL = """

@@ -1,8 +1,9 @@
 """Reading and writing Parquet trip tables.
 
 Reads always use the schema stored in the files.  Writes replace the target folder
-through Spark's commit protocol, so a failed or retried job never leaves a half-written
-table behind and a rerun replaces rather than appends.  By default a write is parallel
+through Spark's commit protocol: no half-written table is left behind, and a rerun replaces
+rather than appends.  The old rows go before the new ones are computed, so after a failed
+write the table is empty until a rerun.  By default a write is parallel
 (one file per task); ``files=n`` repartitions to exactly ``n`` writer tasks first, which
 keeps the upstream stages parallel (unlike ``coalesce``) and is meant for small outputs.
 """

@@ -133,3 +133,36 @@ def daily_summary(history: DataFrame) -> DataFrame:
             F.max("duration_log").alias("max_duration_log"),
         )
     )
+
+
+def backlog_by_day(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day of arrival: requests, those without a logged prediction, and how long the others waited.
+
+    A request id counts once: it arrives when first sent and is scored when first logged.
+    Both tables are reduced to one row per id, inside each task first, before they are joined.
+    Waits are in seconds with fractions.
+    """
+    arrived = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    scored = history.groupBy("request_id").agg(F.min("scored_at").alias("scored_at"))
+    wait = F.timestamp_diff("MICROSECOND", "received_at", "scored_at") / 1e6
+    return (
+        arrived.join(scored, "request_id", "left")
+        .groupBy(F.to_date("received_at").alias("received_date"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("scored_at").isNull()).alias("unlogged"),
+            F.avg(wait).alias("avg_wait_seconds"),
+            F.max(wait).alias("max_wait_seconds"),
+        )
+    )
+
+
+BACKLOG_BY_DAY_SQL = """
+WITH arrived AS (SELECT request_id, min(received_at) AS received_at FROM trip_requests GROUP BY request_id),
+scored AS (SELECT request_id, min(scored_at) AS scored_at FROM prediction_history GROUP BY request_id)
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS requests,
+       count(*) FILTER (WHERE scored_at IS NULL) AS unlogged,
+       avg(date_diff('microsecond', received_at, scored_at) / 1e6) AS avg_wait_seconds,
+       max(date_diff('microsecond', received_at, scored_at) / 1e6) AS max_wait_seconds
+FROM arrived LEFT JOIN scored USING (request_id) GROUP BY 1
+"""

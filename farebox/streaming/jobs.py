@@ -116,10 +116,12 @@ def stream_score(spark: SparkSession, model: PipelineModel, source_dir: str, sco
 
 
 def _append_new_predictions(model: PipelineModel, base_history: list[str], log_path: str,
-                            model_id: str, stream_name: str):
+                            model_id: str, stream_name: str, checkpoint: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_id = f"{stream_name}-{batch_id:010d}"
+        # Batch numbers restart with a new checkpoint, so the checkpoint's own id is part of the name.
+        stream_id = spark.read.schema("id string").json(f"{checkpoint}/metadata").first().id
+        append_id = f"{stream_name}-{stream_id}-{batch_id:010d}"
         candidates = prediction_log.earliest_per_request(batch)
         candidates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -145,7 +147,7 @@ def stream_log(spark: SparkSession, model: PipelineModel, source_dir: str, base_
     raw = read_stream(spark, source_dir, RAW_REQUEST_SCHEMA, file_glob, max_files_per_trigger)
     valid = validation.valid_requests(validation.checked_requests(raw))
     writer = valid.writeStream.foreachBatch(
-        _append_new_predictions(model, base_history, log_path, model_id, stream_name))
+        _append_new_predictions(model, base_history, log_path, model_id, stream_name, checkpoint))
     return _start(writer, checkpoint, trigger)
 
 

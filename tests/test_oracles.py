@@ -7,6 +7,7 @@ import pytest
 from conftest import as_rows, duck_for
 from farebox.operators import cleaning, profiling, reports, statistics
 from farebox.plans import catalog
+from farebox.sources import prediction_log
 
 CASES = {
     "silver_scheduled": (catalog.silver_scheduled, cleaning.SCHEDULED_SILVER_SQL),
@@ -36,6 +37,7 @@ CASES = {
     "silver_month_merge": (catalog.silver_month_merge, catalog.SILVER_MONTH_MERGE_SQL),
     "assemble_features": (catalog.assemble_features, catalog.ASSEMBLE_FEATURES_SQL),
     "scale_features": (catalog.scale_features, catalog.SCALE_FEATURES_SQL),
+    "scoring_backlog_by_day": (catalog.scoring_backlog_by_day, prediction_log.BACKLOG_BY_DAY_SQL),
     "prediction_daily_summary": (catalog.prediction_daily_summary, catalog.PREDICTION_DAILY_SUMMARY_SQL),
     "prediction_history_compact": (catalog.prediction_history_compact, catalog.PREDICTION_HISTORY_COMPACT_SQL),
     "stream_silver_scheduled": (catalog.stream_silver_scheduled, cleaning.SCHEDULED_SILVER_SQL),

@@ -15,8 +15,8 @@ from farebox.sources.layouts import RAW_REQUEST_SCHEMA
 from farebox.workspace import run_folder, table_path
 
 # A complete request, made up for the tests.
-VALID = {"trip_distance": 5, "RatecodeID": 1, "fare_amount": 18, "tip_amount": 3, "tolls_amount": 0,
-         "total_amount": 25, "Airport_fee": 0, "pickup_hour": 14, "month": 1, "payment_type": 1}
+VALID = {"trip_distance": 2.75, "RatecodeID": 2, "fare_amount": 13.4, "tip_amount": 2.1, "tolls_amount": 6.5,
+         "total_amount": 24.3, "Airport_fee": 1.75, "pickup_hour": 21, "month": 5, "payment_type": 2}
 
 
 def body(**changes):
@@ -33,7 +33,7 @@ def body(**changes):
 CASES = [
     (body(), True, set()),
     (body(extra_note="x" * 50), True, set()),
-    (body(trip_distance="5"), True, set()),
+    (body(trip_distance="2.75"), True, set()),
     (body(pickup_hour=2.0), True, set()),
     (body(month=" 7 "), True, set()),
     (body(trip_distance=-3, pickup_hour=99), True, set()),
@@ -47,16 +47,23 @@ CASES = [
     (body(payment_type=""), False, {("payment_type", "invalid")}),
     (body(trip_distance="NaN"), False, {("trip_distance", "non_finite")}),
     (body(fare_amount="1d"), False, {("fare_amount", "invalid")}),
-    (body().replace('"tolls_amount": 0', '"tolls_amount": -Infinity'), False, {("tolls_amount", "non_finite")}),
+    (body().replace('"tolls_amount": 6.5', '"tolls_amount": -Infinity'), False, {("tolls_amount", "non_finite")}),
     (body().replace('"Airport_fee"', '"airport_fee"'), False, {("Airport_fee", "missing")}),
     (body().replace("}", ', "month": 3}'), True, set()),
-    (json.dumps({"trip_distance": 10.5, "pickup_hour": 8, "passenger_count": 2}), False,
+    (json.dumps({"trip_distance": 4.2, "pickup_hour": 19, "note": "made up"}), False,
      {(f, "missing") for f in VALID if f not in ("trip_distance", "pickup_hour")}),
     ('{"trip_distance": 1', False, {("body", "unparsable")}),
     ("[1, 2]", False, {("body", "unparsable")}),
     ("null", False, {("body", "unparsable")}),
     ("", False, {("body", "unparsable")}),
     (None, False, {("body", "unparsable")}),
+    ("\n\t", False, {("body", "unparsable")}),
+    (body() + " thanks", False, {("body", "unparsable")}),
+    (body() + body(), False, {("body", "unparsable")}),
+    (body() + "] x", False, {("body", "unparsable")}),
+    (body().replace('"', "'"), False, {("body", "unparsable")}),
+    ("\n " + body(month="\t7", fare_amount="\n7.5\n") + "\n", True, set()),
+    (body(month=1e-20), False, {("month", "invalid")}),
 ]
 
 
@@ -76,7 +83,7 @@ def test_validation_cases(cases_frame):
 
 def test_valid_rows_carry_typed_values(cases_frame):
     rows = {r.request_id: r for r in validation.validate_requests(cases_frame).collect()}
-    assert rows[3].pickup_hour == 2 and rows[4].month == 7 and rows[2].trip_distance == 5.0
+    assert rows[3].pickup_hour == 2 and rows[4].month == 7 and rows[2].trip_distance == 2.75
     assert rows[18].month == 3 and rows[8].month == 10
     assert rows[6].errors == "pickup_hour: invalid" and rows[6].trip_distance is None
     assert rows[0].errors is None
@@ -84,7 +91,7 @@ def test_valid_rows_carry_typed_values(cases_frame):
 
 def test_error_summary_counts(cases_frame):
     summary = {(r.field, r.problem): r.requests for r in validation.error_summary(cases_frame).collect()}
-    assert summary[("body", "unparsable")] == 5
+    assert summary[("body", "unparsable")] == 10
     assert summary[("pickup_hour", "missing")] == 1
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import profiling, statistics
+from farebox.operators import modeling, profiling, statistics
 from farebox.plans import catalog
 
 
@@ -107,3 +107,11 @@ def test_approx_box_stats_whiskers_exact_for_fences(spark, sf):
         assert r.n == grp.count()
         assert r.n_outliers == grp.count() - inside.count()
         assert r.whisker_lo == inside.agg(F.min("trip_duration")).first()[0]
+
+
+def test_constant_columns_and_labels_have_no_correlation_or_r2(spark):
+    """Also when the equal values come from partitions of uneven size."""
+    rows = spark.range(11 * 49).repartition(11).selectExpr("1.1D AS flat", "CAST(id % 7 AS DOUBLE) AS x", "id % 3 + 0.3D AS prediction")
+    found = {(r.col_a, r.col_b): r.corr for r in statistics.correlations(rows, ["flat", "x"]).collect()}
+    assert found == {("flat", "flat"): None, ("flat", "x"): None, ("x", "flat"): None, ("x", "x"): 1.0}
+    assert modeling.metrics(rows, "flat").first().r2 is None

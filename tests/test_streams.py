@@ -72,6 +72,12 @@ def test_stream_log_appends_each_request_once(spark, sf):
                                      f"{out}/batch_log", "rf-test")
     assert set(ids) == {r.request_id for r in batch.select("request_id").collect()}
 
+    # A second stream with a checkpoint of its own adds to the log and replaces nothing.
+    q = streaming.stream_log(spark, model, f"{landing}/*", [], f"{out}/log", "rf-test", f"{out}/other_cp")
+    streaming.wait_all(q)
+    both = [r.request_id for r in prediction_log.read_history(spark, [], f"{out}/log").select("request_id").collect()]
+    assert set(ids) < set(both) and len(both) == len(set(both))
+
 
 def test_stream_source_for_file_and_folder_tables(spark, odd):
     folder, pattern = streaming.stream_source(spark, table_path(odd, "taxi_trips"))
