@@ -1,8 +1,8 @@
 """Batch jobs that read and write tables by path.
 
 Each job takes its input and output locations as arguments, reads inputs with their stored
-schema and replaces its outputs atomically, so rerunning a job with the same arguments
-leaves the same tables.  Jobs never stop the caller's Spark session.
+schema and replaces its outputs, so rerunning a job with the same arguments leaves the same
+tables.  After a failed write the output is empty until a rerun.  Jobs never stop the caller's Spark session.
 """
 
 from __future__ import annotations
