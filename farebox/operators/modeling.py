@@ -161,16 +161,14 @@ def split_counts(split: SplitData, cols: tuple[str, ...] = FEATURES) -> DataFram
     )
 
 
-def compare(split: SplitData, cols: tuple[str, ...], regressors: dict) -> DataFrame:
-    """Fits each regressor on the shared training rows; held-out metrics per model.
+COMPARISON_SCHEMA = "model STRING, test_rows BIGINT, mae DOUBLE, rmse DOUBLE, r2 DOUBLE"
 
-    Columns ``model, test_rows, mae, rmse, r2``.
+
+def compare(split: SplitData, cols: tuple[str, ...], regressors: dict) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Fits each regressor on the shared training rows; held-out metrics, and the fitted models.
+
+    The metrics are computed at once, so the caller may release ``split`` afterwards.
     """
-    results = None
-    for name, regressor in regressors.items():
-        model = fit(split.train, cols, regressor)
-        m = metrics(model.transform(split.test)).select(
-            F.lit(name).alias("model"), F.col("rows").alias("test_rows"), "mae", "rmse", "r2"
-        )
-        results = m if results is None else results.unionByName(m)
-    return results
+    models = {name: fit(split.train, cols, regressor) for name, regressor in regressors.items()}
+    rows = [(name, *metrics(model.transform(split.test)).first()) for name, model in models.items()]
+    return split.frame.sparkSession.createDataFrame(rows, COMPARISON_SCHEMA), models

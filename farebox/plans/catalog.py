@@ -358,7 +358,10 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _comparison(data: DataFrame, target: str, features: tuple[str, ...]) -> DataFrame:
     split = modeling.split_for_training(data, target, 0.8, modeling.SEED, features)
     regressors = {"linear": modeling.linear_regressor(), "random_forest": modeling.forest_regressor()}
-    return modeling.compare(split, features, regressors)
+    try:
+        return modeling.compare(split, features, regressors)[0]
+    finally:
+        split.release()
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,8 +378,8 @@ def compare_models_exploratory(spark: SparkSession, tables_dir: str) -> DataFram
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled silver written, then the forest trained on it, saved and evaluated."""
     out = run_folder(spark, "train_forest")
-    jobs.silver_job(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", SCHEDULED)
-    return jobs.train_forest(spark, f"{out}/silver", f"{out}/model")
+    silver = jobs.silver_job(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", SCHEDULED)
+    return jobs.train_forest(silver, f"{out}/model")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,20 +388,18 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", f"{out}/model")
 
 
-def trained_forest(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
-    """Runs the daily training in a new run folder; returns (silver path, model path)."""
-    out = run_folder(spark, job)
-    jobs.silver_job(spark, table_path(tables_dir, "taxi_trips"), f"{out}/silver", SCHEDULED)
-    jobs.train_forest(spark, f"{out}/silver", f"{out}/model")
-    return f"{out}/silver", f"{out}/model"
+def trained_forest(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
+    """Trains the daily forest on scheduled silver, without writing it; returns silver and the model's path."""
+    silver = cleaning.to_silver(trips(spark, tables_dir), SCHEDULED)
+    model_path = f"{run_folder(spark, job)}/model"
+    jobs.train_forest(silver, model_path)
+    return silver, model_path
 
 
 def batch_score_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All scheduled silver trips scored by the trained forest, beside their true duration."""
-    silver_path, model_path = trained_forest(spark, tables_dir, "batch_score_forest")
-    model = jobs.load_model(model_path)
-    silver = sampling.rename_label(read_table(spark, silver_path), "trip_duration")
-    return model.transform(silver).select(*SCORED_COLUMNS)
+    silver, model_path = trained_forest(spark, tables_dir, "batch_score_forest")
+    return jobs.load_model(model_path).transform(sampling.rename_label(silver, "trip_duration")).select(*SCORED_COLUMNS)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

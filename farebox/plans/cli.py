@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "silver":
         result = jobs.silver_job(spark, args.raw, args.silver, RECIPES[args.recipe]).groupBy().count()
     elif args.command == "train":
-        result = jobs.train_forest(spark, args.silver, args.model)
+        result = jobs.train_forest(spark.read.parquet(args.silver), args.model)
     elif args.command == "refresh":
         result = jobs.refresh(spark, args.raw, args.silver, args.model)
     elif args.command == "score":

@@ -2,7 +2,7 @@
 
 Each job takes its input and output locations as arguments, reads inputs with their stored
 schema and replaces its outputs, so rerunning a job with the same arguments leaves the same
-tables.  After a failed write the output is empty until a rerun.  Jobs never stop the caller's Spark session.
+tables, and one that fails while computing its rows leaves the old ones.  Jobs never stop the caller's Spark session.
 """
 
 from __future__ import annotations
@@ -77,8 +77,12 @@ def strict_with_quarantine(spark: SparkSession, raw_path: str, silver_path: str,
 
 
 def with_month_partition(silver: DataFrame) -> DataFrame:
-    """Adds the (year, month) of pickup as a ``yyyy-MM`` partition value."""
-    return silver.withColumn(MONTH_PARTITION, F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+    """Adds the (year, month) of pickup as a ``yyyy-MM`` partition value.
+
+    Rows are gathered by month, so that a month gets few files; large months are split.
+    """
+    with_month = silver.withColumn(MONTH_PARTITION, F.date_format("tpep_pickup_datetime", "yyyy-MM"))
+    return with_month.hint("rebalance", F.col(MONTH_PARTITION))
 
 
 def merge_months(spark: SparkSession, new_trips: DataFrame, silver_path: str,
@@ -106,16 +110,17 @@ TRAINING_REPORT_SCHEMA = (
 )
 
 
-def train_forest(spark: SparkSession, silver_path: str, model_path: str,
+def train_forest(silver: DataFrame, model_path: str,
                  features: tuple[str, ...] = modeling.FEATURES, target: str = "trip_duration",
                  trees: int = modeling.FOREST_TREES, seed: int = modeling.SEED) -> DataFrame:
     """Daily training: split silver 80/20, fit the scaled forest, save it, report metrics.
 
-    The saved pipeline (assembler, scaler, forest) replaces any earlier model at
-    ``model_path``.  Returns one row: train_rows, test_rows, skipped_rows (rows with a null
-    or NaN feature), num_trees and held-out mae, rmse, r2.
+    Only the features and the target of ``silver`` are read.  The saved pipeline (assembler,
+    scaler, forest) replaces any earlier model at ``model_path``.  Returns one row: train_rows,
+    test_rows, skipped_rows (rows with a null or NaN feature), num_trees and held-out mae,
+    rmse, r2.
     """
-    split = modeling.split_for_training(read_table(spark, silver_path), target, 0.8, seed, features)
+    split = modeling.split_for_training(silver, target, 0.8, seed, features)
     try:
         counts = modeling.split_counts(split, features).first()
         model = modeling.fit(split.train, features, modeling.forest_regressor(trees, seed))
@@ -125,7 +130,7 @@ def train_forest(spark: SparkSession, silver_path: str, model_path: str,
         split.release()
     row = (counts.train_rows, counts.test_rows, counts.skipped_rows,
            int(model.stages[-1].getNumTrees), m.mae, m.rmse, m.r2)
-    return spark.createDataFrame([row], TRAINING_REPORT_SCHEMA)
+    return silver.sparkSession.createDataFrame([row], TRAINING_REPORT_SCHEMA)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -151,7 +156,7 @@ def refresh(spark: SparkSession, raw_path: str, silver_path: str, model_path: st
     """
     silver = silver_job(spark, raw_path, silver_path, SCHEDULED)
     silver_rows = silver.count()
-    report = train_forest(spark, silver_path, model_path, seed=seed).first()
+    report = train_forest(silver, model_path, seed=seed).first()
     return spark.createDataFrame([(silver_rows, *report)], REFRESH_REPORT_SCHEMA)
 
 

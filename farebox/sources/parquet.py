@@ -1,36 +1,42 @@
 """Reading and writing Parquet trip tables.
 
-Reads always use the schema stored in the files.  Writes replace the target folder
-through Spark's commit protocol: no half-written table is left behind, and a rerun replaces
-rather than appends.  The old rows go before the new ones are computed, so after a failed
-write the table is empty until a rerun.  By default a write is parallel
-(one file per task); ``files=n`` repartitions to exactly ``n`` writer tasks first, which
-keeps the upstream stages parallel (unlike ``coalesce``) and is meant for small outputs.
+Reads always use the schema stored in the files.  Writes replace the target folder, and only
+after the new rows are computed: a job that fails while computing them leaves the old table as
+it was.  By default a write is parallel (one file per task); ``files=n`` repartitions to exactly
+``n`` writer tasks first, which keeps the upstream stages parallel (unlike ``coalesce``) and is
+meant for small outputs.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.workspace import checkpointed
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder with its stored schema."""
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None,
-                partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Writes ``df`` as Parquet at ``path``, replacing what was there by default.
+def write_table(df: DataFrame, path: str, files: int | None = None, partition_by: tuple[str, ...] = ()) -> None:
+    """Writes ``df`` as Parquet at ``path``, replacing what was there.
 
     ``files``: number of data files (1 for a single-file table); ``None`` writes one file
     per task.  ``partition_by``: Hive-style partition columns.
+
+    A new table is written directly.  Where one exists, Spark would delete it before computing
+    the new rows, so those are first kept in the checkpoint folder, then copied over it.
     """
     if files is not None:
         df = df.repartition(files)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        checkpointed(df).write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:

@@ -18,8 +18,6 @@ from farebox.sources.layouts import PREDICTION_LOG_COLUMNS, PREDICTION_LOG_SCHEM
 
 APPEND = "append_id"
 LOG_FOLDER_SCHEMA = T.StructType(PREDICTION_LOG_SCHEMA.fields + [T.StructField(APPEND, T.StringType())])
-# Most new request ids broadcast against the history instead of shuffling it.
-BROADCAST_MAX_IDS = 2_000_000
 # The append that creates an empty log, so a new log can be read before its first rows.
 EMPTY_APPEND = "empty"
 
@@ -64,21 +62,15 @@ def earliest_per_request(valid: DataFrame, order_by: str = "received_at") -> Dat
     )
 
 
-def not_yet_logged(candidates: DataFrame, history: DataFrame,
-                   max_broadcast: int = BROADCAST_MAX_IDS) -> DataFrame:
+def not_yet_logged(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Candidates whose request id does not occur in the history.
 
-    ``candidates`` should be persisted by the caller; it is counted first.  Up to
-    ``max_broadcast`` candidate ids are broadcast and the history is only scanned (its
-    ``request_id`` column) and probed, so the ever-growing history is never shuffled; the
-    few ids found are then removed from the candidates.  Beyond the bound both sides are
-    joined by shuffle.
+    First the ids in both tables are found, then those few are removed.  Only the history's
+    ``request_id`` column is read, and where the candidates are small enough to be sent to
+    every task, the ever-growing history is probed in place instead of being shuffled.
     """
-    ids = history.select("request_id")
-    if candidates.count() <= max_broadcast:
-        seen = ids.join(F.broadcast(candidates.select("request_id")), "request_id", "left_semi")
-        return candidates.join(seen.distinct(), "request_id", "left_anti")
-    return candidates.join(ids, "request_id", "left_anti")
+    seen = history.select("request_id").join(candidates.select("request_id"), "request_id", "left_semi")
+    return candidates.join(seen.distinct(), "request_id", "left_anti")
 
 
 def log_rows(scored: DataFrame, model_id: str) -> DataFrame:

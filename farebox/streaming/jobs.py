@@ -29,6 +29,7 @@ from farebox.operators import cleaning, reports, validation
 from farebox.operators.cleaning import SCHEDULED, STRICT
 from farebox.sources import prediction_log
 from farebox.sources.layouts import RAW_REQUEST_SCHEMA, TRIP_LAYOUT
+from farebox.sources.parquet import write_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -50,8 +51,8 @@ def stream_source(spark: SparkSession, table_location: str) -> tuple[str, str]:
     """
     location = table_location.rstrip("/")
     parent, name = location.rsplit("/", 1)
-    files = spark.read.parquet(location).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+    row = spark.read.parquet(location).select("_metadata.file_name").first()
+    if row is not None and row.file_name == name:
         return parent, name
     return location, "*.parquet"
 
@@ -72,7 +73,7 @@ def stream_silver(spark: SparkSession, source_dir: str, silver_path: str, checkp
 
 def _rewrite_table(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_table(batch, path)
     return write
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,6 +29,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/farebox-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared checkpoint folder.
+
+    Only a session without such a folder gets one, under :func:`work_root`.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

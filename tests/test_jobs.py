@@ -11,6 +11,7 @@ from farebox.operators.cleaning import SCHEDULED, STRICT
 from farebox.plans import catalog, jobs, notebooks
 from farebox.sources import jdbc
 from farebox.sources.layouts import LEGACY_LAYOUT, conform_trips
+from farebox.sources.parquet import write_table
 from farebox.workspace import run_folder, table_path
 
 
@@ -106,6 +107,23 @@ def test_exploration_run_writes_its_tables(spark, tiny):
     assert data_files(spark, f"{out}/box_stats") == 1
 
 
+def test_exploratory_run_reports_its_numbers(spark, tiny):
+    summary = {(r.section, r.metric): r.value for r in catalog.eda_exploratory_notebook(spark, tiny).collect()}
+    assert summary[("clean", "silver_rows")] == catalog.silver_exploratory(spark, tiny).count()
+    for model in ("linear", "random_forest"):
+        assert summary[(model, "rmse")] >= summary[(model, "mae")] > 0
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    path = f"{run_folder(spark, 'test_failed_write')}/table"
+    write_table(spark.range(10), path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")).cast("long")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 10
+    write_table(spark.read.parquet(path).where("id < 3"), path, files=1)
+    assert spark.read.parquet(path).count() == 3 and data_files(spark, path) == 1
+
+
 def test_reconcile_counts(spark):
     a = spark.range(5)
     r = jdbc.reconcile(a, spark.range(5)).first()

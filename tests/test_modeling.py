@@ -57,8 +57,9 @@ def test_model_roundtrip_is_exact(spark, sf):
     assert r.rows_scored > 0 and r.rows_different == 0
 
 
-def test_compare_models_laws(spark, sf):
-    rows = {r.model: r for r in catalog.compare_models(spark, sf).collect()}
+@pytest.mark.parametrize("query", [catalog.compare_models, catalog.compare_models_exploratory])
+def test_compare_models_laws(spark, sf, query):
+    rows = {r.model: r for r in query(spark, sf).collect()}
     assert set(rows) == {"linear", "random_forest"}
     assert rows["linear"].test_rows == rows["random_forest"].test_rows
     for r in rows.values():
@@ -72,6 +73,18 @@ def test_split_is_complete_and_disjoint(spark, sf):
     counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     assert counts["train"] + counts["test"] == n
     assert abs(counts["train"] - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
+    back = split.drop("split").withColumnRenamed("label", "trip_duration")
+    strict = catalog.strict_silver(spark, sf).select(*back.columns)
+    assert back.exceptAll(strict).count() == 0 and strict.exceptAll(back).count() == 0
+
+
+def test_regression_metrics_match_numpy(spark, sf):
+    scored = catalog.batch_score_linear(spark, sf).toPandas()
+    error = scored.label - scored.prediction
+    r = catalog.regression_metrics(spark, sf).first()
+    assert r.rows == len(scored)
+    assert (r.mae, r.rmse) == pytest.approx((error.abs().mean(), (error**2).mean() ** 0.5))
+    assert r.r2 == pytest.approx(1 - (error**2).sum() / ((scored.label - scored.label.mean()) ** 2).sum())
 
 
 def test_constant_and_collinear_features(spark):

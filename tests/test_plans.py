@@ -41,3 +41,12 @@ def test_reports_use_partial_aggregation_and_no_python(spark, sf):
 def test_validation_runs_without_python(spark, sf):
     plan = plan_text(catalog.validate_requests(spark, sf))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_column_summaries_run_as_generated_code(spark, sf):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans are marked only once they have run
+    try:
+        plan = plan_text(catalog.describe_stats(spark, sf))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "- * HashAggregate" in plan and "- HashAggregate" not in plan

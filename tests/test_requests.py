@@ -132,12 +132,18 @@ def test_history_read_includes_appends(spark, sf):
     assert prediction_log.read_history(spark, [], f"{out}/log").count() == 0
 
 
-def test_not_yet_logged_same_with_and_without_broadcast(spark):
+@pytest.mark.parametrize("sent_bytes", ["10MB", "-1"])
+def test_not_yet_logged_whether_ids_are_sent_or_shuffled(spark, sent_bytes):
     candidates = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "request_id BIGINT, x STRING")
     history = spark.createDataFrame([(2,), (2,), (5,), (None,)], "request_id BIGINT")
-    small = {r.x for r in prediction_log.not_yet_logged(candidates, history).collect()}
-    large = {r.x for r in prediction_log.not_yet_logged(candidates, history, max_broadcast=0).collect()}
-    assert small == large == {"a", "c", "d"}
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, sent_bytes)
+    try:
+        rows = prediction_log.not_yet_logged(candidates, history).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.x for r in rows) == ["a", "c", "d"]
 
 
 def test_account_summary_matches_brute_force(spark, odd):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import modeling, profiling, statistics
+from farebox.operators import modeling, profiling, sampling, statistics
 from farebox.plans import catalog
 
 
@@ -47,11 +47,40 @@ def test_box_stats_small_group(spark):
     assert [x.v for x in statistics.trim_outliers(df, "v", rel_error=0.0).collect()] == [1.0, 2.0, 3.0, 4.0]
 
 
-def test_box_stats_without_broadcast_matches(spark, sf):
-    rows = catalog.profiling_rows(spark, sf)
-    a = statistics.box_stats(rows, statistics.BOX_CATEGORIES, "trip_duration").collect()
-    b = statistics.box_stats(rows, statistics.BOX_CATEGORIES, "trip_duration", max_broadcast=0).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+def test_sampled_statistics_match_pandas(spark, sf):
+    sample = sampling.sample_rows(catalog.profiling_rows(spark, sf), 0.1, seed=42).toPandas()
+    expected = sample[statistics.CORRELATION_COLUMNS].astype(float).corr(min_periods=2)
+    rows = catalog.sampled_correlation_matrix(spark, sf).collect()
+    assert len(rows) == 256
+    for r in rows:
+        want = expected.loc[r.col_a, r.col_b]
+        assert r.corr is None if math.isnan(want) else r.corr == pytest.approx(want, abs=1e-9)
+    boxes = {r.level: r for r in catalog.sampled_box_stats(spark, sf).where("variable = 'payment_type'").collect()}
+    groups = dict(list(sample.groupby("payment_type")["trip_duration"]))
+    assert set(boxes) == {str(level) for level in groups}
+    for level, values in groups.items():
+        q1, q3 = values.quantile(0.25), values.quantile(0.75)
+        outside = (values < q1 - 1.5 * (q3 - q1)) | (values > q3 + 1.5 * (q3 - q1))
+        box = boxes[str(level)]
+        assert (box.n, box.n_outliers) == (len(values), outside.sum())
+        assert (box.q1, box.q3, box.whisker_hi) == pytest.approx((q1, q3, values[~outside].max()))
+
+
+def test_correlation_of_large_values_keeps_its_digits(spark):
+    df = spark.range(3000).selectExpr("1e9 + id % 10 AS x", "1e9 + (id * 7) % 13 AS y").repartition(5)
+    pdf = df.toPandas() - 1e9
+    got = {(r.col_a, r.col_b): r.corr for r in statistics.correlations(df, ["x", "y"]).collect()}
+    assert got[("x", "y")] == pytest.approx(pdf.corr().loc["x", "y"], abs=1e-9)
+
+
+def test_preview_and_sample_hold_table_rows(spark, sf):
+    trips = catalog.trips(spark, sf)
+    preview = catalog.preview_rows(spark, sf)
+    assert preview.count() == 20 and preview.exceptAll(trips).count() == 0
+    sample, total = catalog.sample_rows(spark, sf), trips.count()
+    assert sample.exceptAll(trips).count() == 0
+    assert abs(sample.count() - 0.1 * total) <= 5 * (0.09 * total) ** 0.5
+    assert sample.exceptAll(catalog.sample_rows(spark, sf)).count() == 0
 
 
 def test_correlation_fixture(spark):

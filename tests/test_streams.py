@@ -79,6 +79,23 @@ def test_stream_log_appends_each_request_once(spark, sf):
     assert set(ids) < set(both) and len(both) == len(set(both))
 
 
+def test_streamed_scores_match_batch_scores_across_a_restart(spark, sf):
+    _, model_path = catalog.trained_forest(spark, sf, "test_stream_score")
+    model = jobs.load_model(model_path)
+    out = run_folder(spark, "test_stream_score")
+    pieces = _split_into_files(spark, table_path(sf, "trip_requests"), f"{out}/pieces", 2)
+    for start, upto in ((0, 1), (1, 2)):
+        _stage(spark, pieces, f"{out}/landing", start, upto)
+        streaming.wait_all(streaming.stream_score(
+            spark, model, f"{out}/landing/*", f"{out}/scored", f"{out}/quarantine", f"{out}/cp"))
+    batch = jobs.score_request_table(
+        spark, table_path(sf, "trip_requests"), model_path, f"{out}/batch_scored", f"{out}/batch_quarantine")
+    for streamed, expected in ((f"{out}/scored", batch), (f"{out}/quarantine", spark.read.parquet(f"{out}/batch_quarantine"))):
+        got = spark.read.parquet(streamed).select(*expected.columns)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0
+
+
 def test_stream_source_for_file_and_folder_tables(spark, odd):
     folder, pattern = streaming.stream_source(spark, table_path(odd, "taxi_trips"))
     assert (folder, pattern) == (odd, "taxi_trips.parquet")
