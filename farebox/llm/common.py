@@ -1,30 +1,15 @@
-"""Helpers shared by the text operators: batch slicing, Arrow columns and checkpoints."""
+"""Helpers shared by the text operators: batch slicing and Arrow columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from farebox import workspace
 
 #: Text bytes that one slice of an Arrow batch holds at most, unless a single text is longer.
 SLICE_BYTES = 2_000_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder.
-
-    The folder is the one ``spark.checkpoint.dir`` names; only when the session has none is
-    a folder under the warehouse set.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{workspace.work_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``column`` holds about ``SLICE_BYTES``, to bound memory.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm import common
+from farebox.workspace import checkpointed
 
 WHITE_SPACE, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -94,7 +95,7 @@ def judged(
     rows are judged each time; other columns are not read.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    counts = common.checkpointed(measured(docs, id_col, text_col).withColumn("base_failed", failed))
+    counts = checkpointed(measured(docs, id_col, text_col).withColumn("base_failed", failed))
     words = F.when(F.col("n_words") > 0, F.col("n_words"))
     texts = counts.withColumns({
         "word_length": F.col("word_chars") / words,
