@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,9 +68,9 @@ class WordVocabulary:
         # The file's \s is Unicode's White_Space, which leaves out the separators U+001C to U+001F.
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", r"[^\p{White_Space}"))
         self.specials = regex.compile(b"(" + b"|".join(map(regex.escape, self.special)) + b")") if special else None
-        #: Ids by piece of text between white space, and by lower-cased word within it.
+        #: Packed ids of pieces of text between white space and of the lower-cased words within
+        #: them; a word that stands alone is the same piece, so one table serves both.
         self.remembered: dict[bytes, bytes] = {}
-        self.words_seen: dict[str, list[int]] = {}
 
     def merged(self, word: bytes) -> list[int]:
         """Token ids of one word of UTF-8 bytes."""
@@ -120,41 +120,38 @@ class WordVocabulary:
                         value = other
         return [s for s in symbols if s >= 0]
 
-    def word(self, word: str) -> list[int]:
-        """Token ids of one lower-cased word, remembered if short."""
-        known = self.words_seen
-        if (ids := known.get(word)) is None:
-            ids = self.merged(word.encode())
-            if len(word) <= REMEMBERED_BYTES:
+    def packed(self, piece: bytes, encode: Callable[[bytes], bytes]) -> bytes:
+        """Packed ids of a piece or word, remembered if short."""
+        known = self.remembered
+        if (ids := known.get(piece)) is None:
+            ids = encode(piece)
+            if len(piece) <= REMEMBERED_BYTES:
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                known[word] = ids
+                known[piece] = ids
         return ids
 
+    def word(self, word: bytes) -> bytes:
+        """Ids, as packed 32-bit integers, of one lower-cased word."""
+        return array("i", self.merged(word)).tobytes()
+
     def chunk(self, raw: bytes) -> bytes:
         """Ids, as packed 32-bit integers, of a piece of text without ASCII white space."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.specials.split(raw) if self.specials and b"<" in raw else (raw,):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
                 continue
             text = unicodedata.normalize("NFC", part.decode("utf-8", "replace"))
             # Letters are lower-cased one by one, so a final capital sigma gets no final form.
-            for word in self.words.findall(text.replace("Σ", "σ").lower()):
-                ids += self.word(word)
-        return array("i", ids).tobytes()
+            ids += [self.packed(word.encode(), self.word) for word in self.words.findall(text.replace("Σ", "σ").lower())]
+        return b"".join(ids)
 
     def encode(self, text: bytes) -> np.ndarray:
         """Token ids of a whole UTF-8 text."""
         known, found = self.remembered, []
         for raw in text.split():
-            if (ids := known.get(raw)) is None:
-                ids = self.chunk(raw)
-                if len(raw) <= REMEMBERED_BYTES:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[raw] = ids
-            found.append(ids)
+            found.append(known.get(raw) or self.packed(raw, self.chunk))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
