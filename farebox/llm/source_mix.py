@@ -1,10 +1,9 @@
 """Mixing overlapping sources to target weights.
 
-Texts are grouped by membership pattern: the set of sources that hold them.  A min-cost flow
-routes each pattern's words to the quotas of its sources; every further repetition of the same
-words costs more, so nothing is repeated while unused words can serve.  A pattern's flow
-becomes whole copies of all its texts plus one seeded share of them, cut before the running
-size exceeds the rest.
+Equal texts count once, and are grouped by membership pattern: the set of sources that hold
+them.  A min-cost flow routes each pattern's words to the quotas of its sources; every further
+repetition of the same words costs more, so nothing is repeated while unused words can serve.
+Each source then takes its share of a pattern's flow from the pattern's texts in seeded order.
 
 Only one row per pattern reaches the session; texts stay in the cluster.
 """
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from farebox.workspace import checkpointed
 
-#: Bits of the seeded hash that make a bucket; only the bucket that holds a pattern's cut is sorted.
-BUCKET_BITS = 16
+#: Bits of the seeded hash that make a bucket; texts are sorted within their bucket only.
+BUCKET_BITS = 12
 
 
 def text_size(text_col: str = "text") -> F.Column:
@@ -48,11 +47,11 @@ def quotas(sizes: dict[str | None, int], weights: tuple = (3, 1, 2), share: floa
     return targets
 
 
-def routed(patterns: dict[tuple, int], targets: dict, repeats: int = 2) -> dict[tuple, int]:
-    """Words to take of each pattern: a min-cost flow from patterns to their sources' quotas.
+def routed(patterns: dict[tuple, int], targets: dict) -> dict[tuple, dict]:
+    """Words that each source takes of each pattern: a min-cost flow from patterns to their sources' quotas.
 
-    ``patterns`` gives each set of sources its size.  The n-th repetition of a word costs n, so
-    the cost is convex and the cheapest paths can be filled in order of repetition.
+    ``patterns`` gives each set of sources its size, above zero.  The n-th repetition of a word
+    costs n, so the cost is convex and the cheapest paths can be filled in order of repetition.
     """
     members = defaultdict(list)
     for pattern in patterns:
@@ -60,11 +59,15 @@ def routed(patterns: dict[tuple, int], targets: dict, repeats: int = 2) -> dict[
             members[source].append(pattern)
     need = {source: int(targets[source]) for source in members}
     flow: dict[tuple, dict] = {p: dict.fromkeys(p, 0) for p in patterns}
-    for repetition in range(1, repeats + 1):
-        for pattern, size in patterns.items():
-            while (room := repetition * size - sum(flow[pattern].values())) > 0:
+    # A pattern from which no open quota can be reached stays so, as quotas only fill up.
+    serving, repetition = list(patterns), 0
+    while serving:
+        repetition += 1
+        for pattern in list(serving):
+            while (room := repetition * patterns[pattern] - sum(flow[pattern].values())) > 0:
                 path = _augmenting(pattern, flow, need, members)
                 if not path:
+                    serving.remove(pattern)
                     break
                 # What a pattern on the path gives up at one source it sends to the next.
                 amount = min([room, need[path[-1][1]], *(flow[p][s] for (_, s), (p, _) in zip(path, path[1:]))])
@@ -73,7 +76,7 @@ def routed(patterns: dict[tuple, int], targets: dict, repeats: int = 2) -> dict[
                     if i:
                         flow[p][path[i - 1][1]] -= amount
                 need[path[-1][1]] -= amount
-    return {pattern: sum(sent.values()) for pattern, sent in flow.items()}
+    return flow
 
 
 def _augmenting(start: tuple, flow: dict, need: dict, members: dict) -> list[tuple]:
@@ -102,51 +105,15 @@ def pattern_key(sources_col: str = "sources") -> F.Column:
     return F.array_join(F.array_sort(F.array_distinct(names)), ",")
 
 
-def draw(id_col: str, seed: int) -> F.Column:
-    """Seeded position of a text among those of its pattern: a long from zero up."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 1)
-
-
-def plan(members: DataFrame, targets: dict, repeats: int = 2, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
-    """``(pattern, copies, cut, single)``: what the mix takes of each membership pattern.
-
-    ``members`` has an id, ``sources`` (array of names, null allowed) and ``size``.  A text is
-    taken ``copies`` times, and once more if :func:`draw` puts it at ``cut`` or before, or at ``single``.
-    """
-    drawn = members.select(pattern_key().alias("pattern"), "sources", "size", draw(id_col, seed).alias("draw"))
-    totals = drawn.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
-    names = {tuple(sorted(set(r.sources), key=lambda s: (s is None, s or ""))): r for r in totals}
-    taken = routed({sources: r["size"] for sources, r in names.items()}, targets, repeats)
-    rows = [(r.pattern, *divmod(taken[s], r["size"])) if r["size"] else (r.pattern, 0, 0) for s, r in names.items()]
-    # Tables of one row per pattern are as small as what reached the session, so every task gets them.
-    shares = F.broadcast(members.sparkSession.createDataFrame(rows, "pattern string, copies long, rest long"))
-
-    bucket = F.shiftright("draw", 63 - BUCKET_BITS)
-    buckets = drawn.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
-    running = buckets.withColumn("before", F.expr("sum(size) OVER (PARTITION BY pattern ORDER BY bucket) - size"))
-    last = running.join(shares, "pattern").where("before < rest").groupBy("pattern", "copies", "rest").agg(
-        F.max_by(F.struct("bucket", "before"), "bucket").alias("last"))
-    edge = drawn.withColumn("bucket", bucket).join(
-        F.broadcast(last.select("pattern", "rest", "last.*")), ["pattern", "bucket"]).groupBy("pattern", "rest", "before", "draw").agg(
-        F.sum("size").alias("size"))
-    within = edge.withColumn("before", F.expr("before + sum(size) OVER (PARTITION BY pattern ORDER BY draw) - size"))
-    fitting = within.where("before + size <= rest").groupBy("pattern").agg(
-        F.max("draw").alias("cut"), F.max(F.col("before") + F.col("size")).alias("reached"))
-    before_edge = F.shiftleft(F.col("last.bucket"), 63 - BUCKET_BITS) - 1
-    cuts = last.join(fitting, "pattern", "left").select(
-        "pattern", F.coalesce("cut", before_edge).alias("cut"), (F.col("rest") - F.coalesce("reached", "last.before")).alias("missing"))
-
-    # One more text whose size comes nearest to what is still missing.
-    left_over = F.abs(F.col("missing") - F.col("size"))
-    single = drawn.join(F.broadcast(cuts), "pattern").where((F.col("draw") > F.col("cut")) & (left_over < F.abs("missing"))).groupBy("pattern").agg(
-        F.min(F.struct(left_over.alias("left_over"), "draw")).alias("single"))
-    return shares.join(cuts, "pattern", "left").join(single, "pattern", "left").select(
-        "pattern", "copies", F.coalesce("cut", F.lit(-1)).alias("cut"), F.coalesce("single.draw", F.lit(-1)).alias("single"))
+def row_key(id_col: str = "doc_id") -> F.Column:
+    """Identifies a row by its id, source and text, null or not."""
+    return F.xxhash64(id_col, "source", "text")
 
 
 def sized(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Id, ``source`` and ``size`` of every row of ``docs``, kept in the checkpoint folder."""
-    return checkpointed(docs.select(id_col, "source", text_size().alias("size")))
+    """Id, ``source``, ``size`` and keys of every row of ``docs`` and its text, kept in the checkpoint folder."""
+    keys = row_key(id_col).alias("row"), F.xxhash64("text").alias("key"), F.xxhash64(F.lit(1), "text").alias("key2")
+    return checkpointed(docs.select(id_col, "source", text_size().alias("size"), *keys))
 
 
 def source_sizes(sizes: DataFrame) -> dict[str | None, int]:
@@ -154,35 +121,87 @@ def source_sizes(sizes: DataFrame) -> dict[str | None, int]:
     return {row.source: row.words for row in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
 
 
-def copies(docs: DataFrame, planned: DataFrame, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``copies``, how often the plan takes each row; ``docs`` needs ``sources``."""
-    place = draw(id_col, seed)
-    extra = F.when((place <= F.col("planned.cut")) | (place == F.col("planned.single")), 1).otherwise(0)
-    joined = docs.withColumn("pattern", pattern_key()).alias("docs").join(F.broadcast(planned).alias("planned"), "pattern", "left")
-    return joined.select("docs.*", (F.coalesce("planned.copies", F.lit(0)) + extra).cast("long").alias("copies")).drop("pattern")
+def distinct_texts(sizes: DataFrame) -> DataFrame:
+    """``(key, key2, size, holders)``: each text with words once, and one row of each source that holds it."""
+    # Equal rows cannot be told apart, so they are taken together and count together.
+    rows = sizes.where("size > 0").groupBy("row", "source", "key", "key2").agg(F.sum("size").alias("size"))
+    held = rows.groupBy("key", "key2", "source").agg(F.min(F.struct("size", "row")).alias("first"))
+    return held.groupBy("key", "key2").agg(
+        F.max("first.size").alias("size"), F.array_sort(F.collect_list(F.struct("source", "first.row", "first.size"))).alias("holders"))
+
+
+def plan(sizes: DataFrame, targets: dict, seed: int = 1) -> DataFrame:
+    """``(row, copies)``: the rows that the mix takes, and how often.
+
+    The texts of a pattern stand in seeded order on a circle, and its sources take their words
+    from it one after the other, so the copies of any two of its texts differ by one at most.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "key2"), 1)
+    texts = checkpointed(distinct_texts(sizes).withColumn("pattern", pattern_key("holders.source")).withColumn("draw", place))
+    texts = texts.withColumn("bucket", F.shiftright("draw", 63 - BUCKET_BITS))
+    totals = texts.groupBy("pattern").agg(F.first("holders.source").alias("sources"), F.sum("size").alias("size")).collect()
+    flow = routed({tuple(r.sources): r["size"] for r in totals}, targets)
+    shares = []
+    for r in totals:
+        begin, total = 0, sum(flow[tuple(r.sources)].values())
+        for source, amount in flow[tuple(r.sources)].items():
+            shares.append((r.pattern, source, begin, begin + amount, total, r["size"]))
+            begin += amount
+    session = sizes.sparkSession
+    # Tables of a few rows per pattern are as small as what reached the session, so every task gets them.
+    shares = F.broadcast(session.createDataFrame(shares, "pattern string, name string, begin long, end long, total long, round long"))
+
+    buckets = texts.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
+    running = buckets.selectExpr("pattern", "bucket", "sum(words) OVER (PARTITION BY pattern ORDER BY bucket) - words AS before")
+    middle = "before + sum(size) OVER (PARTITION BY pattern, bucket ORDER BY draw, key2) - size + size div 2"
+    placed = texts.join(running, ["pattern", "bucket"]).withColumn("middle", F.expr(middle))
+    held = placed.select("pattern", "draw", "middle", F.size("holders").alias("n"), F.posexplode("holders").alias("number", "holder"))
+    held = held.select("*", "holder.*").join(shares.alias("shares"), (held.pattern == F.col("shares.pattern")) & F.col("source").eqNullSafe(F.col("name")))
+
+    def passes(words: str) -> str:
+        """How often the first so many words of the circle pass the middle of a text."""
+        return f"(({words} - middle + round - 1) div round)"
+
+    taken = checkpointed(held.selectExpr(
+        "source", "row", "size", f"{passes('end')} - {passes('begin')} AS copies", f"{passes('total')} > total div round AS ahead",
+        "pmod(draw, n) = number AS spare"))
+    return _evened(taken, targets)
+
+
+def _evened(taken: DataFrame, targets: dict) -> DataFrame:
+    """``(row, copies)`` of ``taken``, with one text more or less where that brings a source nearer to its target."""
+    session = taken.sparkSession
+    sums = taken.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("words")).collect()
+    missing = session.createDataFrame([(r.source, int(targets[r.source]) - r.words) for r in sums], "name string, missing long")
+    fitting = taken.join(F.broadcast(missing), F.col("source").eqNullSafe(F.col("name"))).where(
+        "spare AND IF(missing > 0, NOT ahead, ahead AND copies > 0) AND size < 2 * abs(missing)")
+    nearest = fitting.groupBy("source").agg(F.min(F.struct(F.expr("abs(abs(missing) - size)"), "row", F.signum("missing").cast("long").alias("change"))).alias("best"))
+    changes = session.createDataFrame([(r.best.row, r.best.change) for r in nearest.collect()], "row long, change long")
+    return taken.join(F.broadcast(changes), "row", "left").selectExpr("row", "copies + coalesce(change, 0) AS copies").where("copies > 0")
 
 
 def mixed_sizes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """What the mix takes of each row of ``docs``, beside its source's size and target.
 
-    Every text belongs to its own source.  A null text has size zero and is never taken; rows
-    with a null source form a source of their own; rows that repeat an id are taken alike.
+    Of equal texts in one source a single row is taken for all.  A null text has size zero and
+    is never taken; rows with a null source form a source of their own; rows that repeat id,
+    source and text are taken alike.
     """
     sizes = sized(docs, id_col)
     words = source_sizes(sizes)
     targets = quotas(words)
-    members = sizes.withColumn("sources", F.array("source"))
-    chosen = copies(members, plan(members, targets, id_col=id_col), id_col=id_col)
+    chosen = sizes.join(plan(sizes, targets), "row", "left")
     names = [(source, words[source], float(targets[source])) for source in words]
     named = docs.sparkSession.createDataFrame(names, "name string, source_size long, target double")
     return chosen.join(F.broadcast(named), chosen.source.eqNullSafe(named.name)).select(
-        id_col, "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+        id_col, "size", "source_size", "target", (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken"), "source")
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken."""
-    members = sized(docs, id_col).withColumn("sources", F.array("source"))
-    planned = plan(members, quotas(source_sizes(members)), id_col=id_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.array("source").alias("sources"), F.struct(*docs.columns).alias("row"))
-    taken = copies(rows, planned, id_col="id").where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
+    sizes = sized(docs, id_col)
+    planned = plan(sizes, quotas(source_sizes(sizes)))
+    rows = docs.select(row_key(id_col).alias("key"), F.struct(*docs.columns).alias("doc"))
+    # Hashing the small side spares sorting the texts.
+    taken = rows.join(planned.hint("shuffle_hash"), F.col("key") == F.col("row"))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")

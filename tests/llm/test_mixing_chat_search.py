@@ -20,7 +20,7 @@ def test_flow_serves_quotas_with_the_fewest_repetitions():
         amounts = (a, ab_a + ab_b, b + n)
         cost = sum(x + max(0, x - size) for x, size in zip(amounts, patterns.values()))
         best = min(best or (0, 0), (-sum(amounts), cost))
-    amounts = [taken[p] for p in patterns]
+    amounts = [sum(taken[p].values()) for p in patterns]
     assert best == (-sum(amounts), sum(x + max(0, x - size) for x, size in zip(amounts, patterns.values())))
 
 
@@ -38,6 +38,20 @@ def test_mix_meets_targets_and_reruns_agree(documents, odd_documents, no_documen
     assert source_mix.mixed(no_documents).count() == 0
 
 
+def test_copies_in_several_sources_are_one_text(documents):
+    """No text is repeated while another could be, whichever sources they stand in."""
+    texts = [f"t{i} " * 10 for i in range(100)]
+    x, y = documents(enumerate(texts[:40]), source="x"), documents([(i + 100, t) for i, t in enumerate(texts)], source="y")
+    rows = source_mix.mixed_sizes(x.union(y)).collect()
+    times = [0] * 100
+    for r in rows:
+        times[r.doc_id % 100] += r.taken // 10
+    for source in "xy":
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 10
+    assert set(times) == {2, 3}
+
+
 def test_views_of_a_dialogue(spark):
     # Made-up chat turns.
     turns = [(1, 2, "bo", "Fine."), (1, 0, "system", "Be kind."), (1, 1, "al", "How are you?"), (1, 2, "bo", "Fine."), (1, 3, None, None), (2, None, None, "x")]
