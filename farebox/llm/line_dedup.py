@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from farebox.workspace import checkpointed
 
-#: Lines of fewer words are left alone; shorter lines than the second are compared exactly only.
-MIN_WORDS, MIN_NEAR_WORDS = 3, 8
+#: Lines of fewer words are compared exactly only, since one word is much of what they say.
+MIN_NEAR_WORDS = 8
 
 #: Lines of a document at most, a power of two.
 _LINES = 1 << 31
@@ -33,14 +33,14 @@ _MODULUS = 1 << 60
 
 
 def lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(place, line)`` of every line of ``MIN_WORDS`` words or more, without spaces around it.
+    """``(place, line)`` of every line that is not blank, without spaces around it.
 
     ``place`` orders all lines by document id and line number, counted from 0.
     """
     parts = F.transform(F.split(text_col, "\n"), lambda line: F.trim(line))
     numbered = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(parts).alias("line_no", "line"))
     place = F.col("id").cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")
-    return numbered.where(_words() >= MIN_WORDS).select(place.cast("decimal(38,0)").alias("place"), "line")
+    return numbered.where(r"line RLIKE '\\S'").select(place.cast("decimal(38,0)").alias("place"), "line")
 
 
 def id_of(place: str) -> F.Column:
@@ -69,7 +69,7 @@ def half_keys() -> dict[str, F.Column]:
         half = F.floor(length / 2).cast("int")
         for end, count in enumerate((half, -half)):
             part = F.call_function("substring_index", F.col("line"), F.lit(" "), count)
-            keys[f"half{shorter}{end}"] = F.when(F.col("words") >= MIN_NEAR_WORDS, F.xxhash64(length, F.lit(end), part))
+            keys[f"half{shorter}{end}"] = F.xxhash64(length, F.lit(end), part)
     return keys
 
 
@@ -110,9 +110,9 @@ def within_one_word(left: str, right: str) -> F.Column:
 
 def near_lines(every: DataFrame) -> DataFrame:
     """``(place, kept)``: first occurrences of lines within one word of an earlier line."""
-    keyed = every.withColumn("words", _words()).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
+    keyed = every.withColumn("words", _words()).where(F.col("words") >= MIN_NEAR_WORDS).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
     distinct = keyed.groupBy("key", "key2").agg(F.min("place").alias("place"), *(F.min(name).alias(name) for name in half_keys()))
-    halves = distinct.where("half00 IS NOT NULL").select("place", F.explode(F.array(*half_keys())).alias("half"))
+    halves = distinct.select("place", F.explode(F.array(*half_keys())).alias("half"))
     number = F.xxhash64("place")
 
     def shared(rows: DataFrame, by: str) -> DataFrame:

@@ -29,11 +29,11 @@ def test_repeated_lines_match_all_pairs(documents):
     lines = {(i, n): line.strip(" ").split(" ") for i, text in ROWS for n, line in enumerate((text or "").split("\n"))}
     first = {}
     for place in sorted(lines):
-        if len(lines[place]) >= 3:
+        if any(lines[place]):
             first.setdefault(tuple(lines[place]), place)
     expected = {}
     for place, words in lines.items():
-        if len(words) < 3:
+        if not any(words):
             continue
         near = [p for w, p in first.items() if min(len(w), len(words)) >= 8 and p < first[tuple(words)] and distance(w, words) == 1]
         if near:
@@ -48,12 +48,19 @@ def test_texts_lose_repeated_lines_only(documents, no_documents):
     left = line_dedup.without_repeated_lines(documents(ROWS))
     texts = {r.doc_id: r.text for r in left.collect()}
     assert left.columns == no_documents.columns
-    assert texts[5] == "short line\nanother line of text" and texts[4] is None and texts[6] == "" and 2 not in texts and 7 not in texts
+    assert texts[5] == "another line of text" and texts[4] is None and texts[6] == "" and 2 not in texts and 7 not in texts
     assert line_dedup.without_repeated_lines(no_documents).count() == 0
 
 
 def test_odd_texts(odd_documents):
-    assert line_dedup.repeated_lines(odd_documents).count() == 0
+    assert [(r.doc_id, r.kept_id) for r in line_dedup.repeated_lines(odd_documents).collect()] == [(8, 7)]
+
+
+def test_lines_of_any_length_are_compared(documents):
+    texts = ["}", "https://example.org/a/long/address", "一行没有空格的文字", "a\tb\tc", "two words"]
+    docs = documents([(1, "\n".join(texts)), (2, "\n \n\t\n".join(texts)), (3, "\n\t\n \n")])
+    found = line_dedup.repeated_lines(docs).collect()
+    assert {(r.doc_id, r.line_no, r.kept_id, r.kept_line) for r in found} == {(2, 3 * i, 1, i) for i in range(5)}
 
 
 def test_both_ways_to_reach_candidate_lines_agree(documents, monkeypatch):
