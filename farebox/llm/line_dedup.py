@@ -8,8 +8,9 @@ the line without each of its words, as hashed keys, and lines with an equal vari
 compared.  Two lines within one word of each other agree on their first or on their last half,
 so only lines that share a half with another line emit variants; no pair is lost by that.
 
-A variant's key combines the hashes of its neighbouring words.  Leaving a word out changes
-three of them, so each variant costs the same for a line of any length.
+A variant's first key combines the hashes of its neighbouring words.  Leaving a word out changes
+three of them, so each variant costs the same for a line of any length.  Other orders of the words
+can share that key, so the few variants that meet get a second one from all their words in order.
 """
 
 from __future__ import annotations
@@ -97,17 +98,6 @@ def variants(words: DataFrame) -> DataFrame:
     return words.withColumn("whole", whole).select("place", F.inline(F.concat(itself, each)))
 
 
-def within_one_word(left: str, right: str) -> F.Column:
-    """Whether two arrays of words differ by one replaced, missing or added word at most."""
-
-    def agreeing(a: F.Column, b: F.Column) -> F.Column:
-        differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-        return F.when(differs > 0, differs - 1).otherwise(F.size(a))
-
-    longest = F.greatest(F.size(left), F.size(right))
-    return agreeing(F.col(left), F.col(right)) + agreeing(F.reverse(left), F.reverse(right)) >= longest - 1
-
-
 def near_lines(every: DataFrame) -> DataFrame:
     """``(place, kept)``: first occurrences of lines within one word of an earlier line."""
     keyed = every.withColumn("words", _words()).where(F.col("words") >= MIN_NEAR_WORDS).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
@@ -126,16 +116,15 @@ def near_lines(every: DataFrame) -> DataFrame:
     found = every.join(candidates, "place", "left_semi").dropDuplicates(["place"])
     words = checkpointed(found.select("place", F.split("line", " ").alias("words")))
 
-    alike = checkpointed(shared(variants(words), "variant"))
-    shorter, whole = alike.where("position >= 0"), alike.where("position < 0")
-    replaced = shorter.join(shorter.groupBy("variant", "position").agg(F.min("place").alias("kept")), ["variant", "position"])
-    added = shorter.join(whole.select("variant", F.col("place").alias("kept")), "variant")
-    missing = whole.join(shorter.groupBy("variant").agg(F.min("place").alias("kept")), "variant")
+    left = F.filter("words", lambda word, i: i != F.col("position"))
+    exact = F.xxhash64(left).alias("variant"), F.xxhash64(F.lit(1), left).alias("variant2")
+    alike = checkpointed(shared(variants(words), "variant").join(words, "place").select("place", "position", *exact))
+    shorter, whole, both = alike.where("position >= 0"), alike.where("position < 0"), ["variant", "variant2"]
+    replaced = shorter.join(shorter.groupBy(*both, "position").agg(F.min("place").alias("kept")), [*both, "position"])
+    added = shorter.join(whole.select(*both, F.col("place").alias("kept")), both)
+    missing = whole.join(shorter.groupBy(*both).agg(F.min("place").alias("kept")), both)
     pairs = replaced.select("place", "kept").union(added.select("place", "kept")).union(missing.select("place", "kept"))
-
-    other = words.select(F.col("place").alias("kept"), F.col("words").alias("kept_words"))
-    compared = pairs.where("kept < place").distinct().join(words, "place").join(other, "kept")
-    return compared.where(within_one_word("words", "kept_words")).groupBy("place").agg(F.min("kept").alias("kept"))
+    return pairs.where("kept < place").groupBy("place").agg(F.min("kept").alias("kept"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,6 +63,15 @@ def test_lines_of_any_length_are_compared(documents):
     assert {(r.doc_id, r.line_no, r.kept_id, r.kept_line) for r in found} == {(2, 3 * i, 1, i) for i in range(5)}
 
 
+def test_lines_with_the_same_neighbours_in_another_order(documents):
+    """Line 1 has the word pairs of line 2 in another order; line 3 differs from line 2 by one word."""
+    docs = documents([
+        (1, "the dog and the cat and the bird sat down here"),
+        (2, "the cat and the dog and the bird sat down here"),
+        (3, "the cat and the dog and the bird sat down there")])
+    assert [(r.doc_id, r.kept_id, r.near) for r in line_dedup.repeated_lines(docs).collect()] == [(3, 2, True)]
+
+
 def test_both_ways_to_reach_candidate_lines_agree(documents, monkeypatch):
     docs = documents(ROWS)
     sent = sorted(map(tuple, line_dedup.repeated_lines(docs).collect()))
