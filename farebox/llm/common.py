@@ -1,10 +1,14 @@
-"""Helpers shared by the text operators: batch slicing and Arrow columns."""
+"""Helpers shared by the text operators: batch slicing, Arrow columns and bounded samples."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farebox.workspace import checkpointed
 
 #: Text bytes that one slice of an Arrow batch holds at most, unless a single text is longer.
 SLICE_BYTES = 2_000_000
@@ -30,3 +34,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes; a null text is empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+def text_sample(texts: DataFrame, chars: int) -> DataFrame:
+    """Distinct ``(part, text)`` rows: of each part so many texts that they reach ``chars`` characters.
+
+    Texts are taken in the order of their hash, so reruns agree.  A part has one text at least,
+    and exceeds ``chars`` by less than its last text.
+    """
+    keyed = texts.select("part", F.xxhash64("text").alias("key"), F.length("text").alias("chars"))
+    sizes = keyed.groupBy("part", "key").agg(F.max("chars").cast("long").alias("chars"))
+    sizes = checkpointed(sizes.withColumn("place", F.expr("pmod(key, 1000000)")).withColumn("bucket", F.expr("place div 250")))
+    # Whole buckets first, so that only the texts of the few that are needed are put in order.
+    buckets = sizes.groupBy("part", "bucket").agg(F.sum("chars").alias("chars"))
+    before = buckets.selectExpr("part", "bucket", "sum(chars) OVER (PARTITION BY part ORDER BY bucket) - chars AS before")
+    needed = sizes.join(F.broadcast(before.where(F.col("before") < chars).drop("before")), ["part", "bucket"])
+    taken = needed.selectExpr("part", "key", "sum(chars) OVER (PARTITION BY part ORDER BY place, key) - chars AS before")
+    taken = F.broadcast(taken.where(F.col("before") < chars).drop("before"))
+    return texts.withColumn("key", F.xxhash64("text")).join(taken, ["part", "key"], "left_semi").select("part", "text").distinct()

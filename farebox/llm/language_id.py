@@ -152,18 +152,13 @@ class LanguageModels:
 def learned(labelled: DataFrame, sample_chars: int = 600_000, lang_col: str = "lang", text_col: str = "text") -> LanguageModels | None:
     """Models fitted on a sample of about ``sample_chars`` characters per language.
 
-    The sample is drawn by a hash of the text, so reruns agree.  Rows without a language or
-    text are left out; None if nothing is left.  What reaches the session is bounded by the
-    number of languages times ``sample_chars``.
+    Distinct texts are drawn in the order of their hash, so reruns agree, and one at least of each
+    language.  Rows without a language or text are left out; None if nothing is left.  What reaches
+    the session is bounded by the number of languages times ``sample_chars`` and one text.
     """
-    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND length(text) > 0")
-    totals = {r.lang: r.chars for r in texts.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    if not totals:
-        return None
-    shares = F.create_map(*(F.lit(x) for lang, chars in totals.items() for x in (lang, sample_chars / chars)))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
+    texts = labelled.select(F.col(lang_col).alias("part"), F.col(text_col).alias("text")).where("part IS NOT NULL AND length(text) > 0")
     drawn = defaultdict(set)
-    for lang, text in sample.toLocalIterator():
+    for lang, text in common.text_sample(texts, sample_chars).collect():
         drawn[lang].add(text.encode())
     fitted = []
     for lang, rows in sorted(drawn.items()):
