@@ -29,6 +29,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: Finds the texts with a known secret; an assigned value has 8 characters at least.
+ANY_KNOWN = f"{ACCESS.pattern}|{HEX.pattern}|(?i:{ASSIGN.pattern.removesuffix('+)')}{{8,}}))"
 #: Every match of ``ASSIGN`` holds one of these, in lower case.
 ASSIGN_HINTS = ("passw", "secret", "token", "key")
 
@@ -234,14 +236,12 @@ def training_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.nd
 def learned_field(docs: DataFrame, sample_chars: int = 10_000_000, text_col: str = "text") -> SecretField | None:
     """A field trained on about ``sample_chars`` characters of whole texts, drawn by their hash.
 
-    None if the sample holds no known secret to learn from.
+    Half are drawn from the texts with a known secret, however rare, and half from the others.
+    None if there is no known secret to learn from.
     """
-    texts = docs.select(F.col(text_col).alias("text")).where("length(text) > 0")
-    chars = texts.agg(F.sum(F.length("text"))).first()[0]
-    if not chars:
-        return None
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < sample_chars / chars * 1_000_000)
-    features, labels = training_windows(sorted({row.text for row in drawn.toLocalIterator()}))
+    texts = docs.select(F.col(text_col).alias("text")).where("length(text) > 0").withColumn("part", F.col("text").rlike(ANY_KNOWN))
+    drawn = common.text_sample(texts, sample_chars // 2).collect()
+    features, labels = training_windows(sorted({row.text for row in drawn}))
     if not len(labels):
         return None
     field = SecretField()
