@@ -1,8 +1,8 @@
 """Column builders that parse and check the fields of a prediction request body.
 
-A body is parsed once with ``from_json`` into one text value per required field (numbers
-keep their JSON text, strings their content), so every check below is a plain Column
-expression that runs inside the scan stage.
+A body is parsed with ``from_json`` into one text value per required field (numbers keep their
+text as sent, strings their content), so every check below is a plain Column expression that runs
+inside the scan stage.
 
 Acceptance rules per field:
 
@@ -32,12 +32,12 @@ WHITE_SPACE = " \t\n\r\f\v"
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number written without an exponent: digits and at most a point followed by zeros.
-WHOLE_TEXT = r"^[+-]?([0-9]+\.?0*|\.0+)$"
+# Its parts: digits before and after the point, and the exponent.
+NUMBER_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 # NaN and infinities as the JSON parser renders them (possibly quoted) or as strings.
 NON_FINITE_TEXT = r'(?i)^"?[+-]?(nan|inf|infinity)"?$'
 
-# Exact decimal used to check whole numbers before narrowing them.
+# Exact decimal that whole numbers pass through before they are narrowed.
 _EXACT = T.DecimalType(38, 18)
 
 
@@ -46,18 +46,35 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+# A JSON string or number, each in a group of its own.
+TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
+
+
+def quoted_numbers(body: Column) -> Column:
+    """The body with every number as a string, because the parser would round it to a double.
+
+    A control character, which no JSON text may hold, marks the ends of both kinds of tokens.  A
+    string has two marks side by side behind it, which go; those around a number become quotes.
+    """
+    marked = F.regexp_replace(body, TOKEN, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
 def parse_body(body: str | Column) -> Column:
     """The body parsed into a struct of field texts and ``_corrupt_body``, which is true when
     the body is not a single JSON object (null, arrays, scalars, truncated or further text).
 
-    The body is read as the only element of an array, so that text after the object counts.
+    The body is read as the only element of an array, so that text after the object counts.  Text
+    that closes the array itself shows when the body is read once more, as sent, as the only value of
+    an object.
     """
     b = F.col(body) if isinstance(body, str) else body
-    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(BODY_TEXT_SCHEMA), {"allowSingleQuotes": "false"})
+    value = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body struct<{REQUEST_FIELDS.names[0]}:string>", {"allowSingleQuotes": "false"})
+    elements = F.from_json(F.concat(F.lit("["), quoted_numbers(b), F.lit("]")), T.ArrayType(BODY_TEXT_SCHEMA), {"allowSingleQuotes": "false"})
 
     def only(found: Column) -> Column:
         first = F.get(found, F.lit(0))
-        single = (F.size(found) == 1) & first.isNotNull() & F.endswith(trimmed(b), F.lit("}"))
+        single = (F.size(found) == 1) & first.isNotNull() & value.body.isNotNull() & F.endswith(trimmed(b), F.lit("}"))
         return F.struct(*(first[f.name].alias(f.name) for f in BODY_TEXT_SCHEMA), (~F.coalesce(single, F.lit(False))).alias(CORRUPT))
 
     # The lambda binds the parsed array, so the body is parsed once however often it is used.
@@ -71,11 +88,14 @@ def field_value(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         d = t.try_cast(T.DoubleType())
         return F.when(numeric & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
-    exact, number = t.try_cast(_EXACT), t.try_cast(T.DoubleType())
-    # Without an exponent the text itself says whether it is whole (digits, then at most a
-    # point and zeros); with one, the double shows a fraction below the exact type's scale.
-    whole = F.when(t.rlike("[eE]"), (exact == F.floor(exact)) & (number == F.floor(number))).otherwise(t.rlike(WHOLE_TEXT))
-    return F.when(numeric & whole, exact.try_cast(data_type))
+    before, after, exponent = (F.regexp_extract(t, NUMBER_PARTS, i) for i in (1, 2, 3))
+    digits = F.concat(before, after)
+    significant = F.rtrim(digits, F.lit("0"))
+    # A number is whole if its exponent shifts its last digit but zero before the point.
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast(T.IntegerType()))
+    whole = F.length(after) - (F.length(digits) - F.length(significant)) <= shift
+    number = F.when(significant == "", F.lit(0).cast(_EXACT)).when(whole, t.try_cast(_EXACT))
+    return F.when(numeric, number.try_cast(data_type))
 
 
 def field_problem(text: Column, value: Column) -> Column:

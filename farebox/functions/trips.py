@@ -43,6 +43,12 @@ def duration_minutes(start: str | Column = PICKUP, end: str | Column = DROPOFF)
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / 60
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds of a zone-free time since the start of 1970."""
+    fraction = F.date_part(F.lit("SECOND"), _col(ts)) % 1
+    return F.unix_timestamp(_col(ts)) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
 def log_duration(minutes: str | Column = "duration_minutes") -> Column:
     """ln(1 + minutes), the model target and the unit of the duration reports."""
     return F.log1p(_col(minutes))

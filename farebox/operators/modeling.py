@@ -48,10 +48,10 @@ def linear_regressor() -> LinearRegression:
     return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
 
 
-def forest_regressor(trees: int = FOREST_TREES, seed: int = SEED) -> RandomForestRegressor:
-    """Regression forest: depth 5, 32 bins, variance impurity, bootstrap, fixed seed."""
+def forest_regressor(trees: int = FOREST_TREES, seed: int = SEED, depth: int = FOREST_DEPTH) -> RandomForestRegressor:
+    """Regression forest: depth 5 unless given, 32 bins, variance impurity, bootstrap, fixed seed."""
     return RandomForestRegressor(
-        numTrees=trees, maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS, impurity="variance",
+        numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, impurity="variance",
         bootstrap=True, subsamplingRate=1.0, featureSubsetStrategy="auto", seed=seed,
     )
 

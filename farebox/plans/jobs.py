@@ -112,15 +112,17 @@ TRAINING_REPORT_SCHEMA = (
 
 def train_forest(silver: DataFrame, model_path: str,
                  features: tuple[str, ...] = modeling.FEATURES, target: str = "trip_duration",
-                 trees: int = modeling.FOREST_TREES, seed: int = modeling.SEED) -> DataFrame:
+                 trees: int = modeling.FOREST_TREES, seed: int = modeling.SEED,
+                 partitions: int = modeling.TRAINING_PARTITIONS) -> DataFrame:
     """Daily training: split silver 80/20, fit the scaled forest, save it, report metrics.
 
-    Only the features and the target of ``silver`` are read.  The saved pipeline (assembler,
-    scaler, forest) replaces any earlier model at ``model_path``.  Returns one row: train_rows,
+    Only the features and the target of ``silver`` are read.  Training runs in ``partitions``
+    tasks.  The saved pipeline (assembler, scaler, forest) replaces any earlier model at
+    ``model_path``.  Returns one row: train_rows,
     test_rows, skipped_rows (rows with a null or NaN feature), num_trees and held-out mae,
     rmse, r2.
     """
-    split = modeling.split_for_training(silver, target, 0.8, seed, features)
+    split = modeling.split_for_training(silver, target, 0.8, seed, features, partitions)
     try:
         counts = modeling.split_counts(split, features).first()
         model = modeling.fit(split.train, features, modeling.forest_regressor(trees, seed))
@@ -147,7 +149,7 @@ REFRESH_REPORT_SCHEMA = "silver_rows BIGINT, " + TRAINING_REPORT_SCHEMA
 
 
 def refresh(spark: SparkSession, raw_path: str, silver_path: str, model_path: str,
-            seed: int = modeling.SEED) -> DataFrame:
+            seed: int = modeling.SEED, partitions: int = modeling.TRAINING_PARTITIONS) -> DataFrame:
     """Scheduled refresh: rebuild scheduled silver, then retrain the forest on it.
 
     Training starts only after silver is fully written; if cleaning fails the exception
@@ -156,7 +158,7 @@ def refresh(spark: SparkSession, raw_path: str, silver_path: str, model_path: st
     """
     silver = silver_job(spark, raw_path, silver_path, SCHEDULED)
     silver_rows = silver.count()
-    report = train_forest(silver, model_path, seed=seed).first()
+    report = train_forest(silver, model_path, seed=seed, partitions=partitions).first()
     return spark.createDataFrame([(silver_rows, *report)], REFRESH_REPORT_SCHEMA)
 
 

@@ -10,9 +10,9 @@ meant for small outputs.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from farebox.workspace import checkpointed
+from farebox.workspace import staged
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -27,16 +27,20 @@ def write_table(df: DataFrame, path: str, files: int | None = None, partition_by
     per task.  ``partition_by``: Hive-style partition columns.
 
     A new table is written directly.  Where one exists, Spark would delete it before computing
-    the new rows, so those are first kept in the checkpoint folder, then copied over it.
+    the new rows, so those are first written to a staging folder, which is removed at the end.
     """
-    if files is not None:
-        df = df.repartition(files)
+
+    def laid_out(rows: DataFrame) -> DataFrameWriter:
+        return (rows if files is None else rows.repartition(files)).write
+
+    partitions = list(partition_by) or None
     try:
-        df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+        laid_out(df).mode("errorifexists").parquet(path, partitionBy=partitions)
     except AnalysisException as error:
         if error.getCondition() != "PATH_ALREADY_EXISTS":
             raise
-        checkpointed(df).write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+        with staged(df) as rows:
+            laid_out(rows).mode("overwrite").parquet(path, partitionBy=partitions)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:

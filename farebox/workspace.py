@@ -10,6 +10,8 @@ on purpose.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a new folder and read back; the folder is removed afterwards."""
+    spark = df.sparkSession
+    folder = run_folder(spark, "staging")
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_rows
-from farebox.operators import cleaning, validation
+from farebox import workspace
+from farebox.operators import cleaning, modeling, validation
 from farebox.operators.cleaning import SCHEDULED, STRICT
 from farebox.plans import catalog, jobs, notebooks
 from farebox.sources import jdbc
@@ -124,6 +127,27 @@ def test_failed_write_keeps_the_old_table(spark):
     assert spark.read.parquet(path).count() == 3 and data_files(spark, path) == 1
 
 
+def test_overwriting_leaves_no_copy(spark):
+    root = Path(workspace.work_root(spark))
+    path = f"{run_folder(spark, 'test_overwrite')}/table"
+    write_table(spark.range(100), path)
+    before = {p for p in root.rglob("*.parquet") if path not in str(p)}
+    for rows in (50, 20):
+        write_table(spark.range(rows), path)
+    assert spark.read.parquet(path).count() == 20
+    assert {p for p in root.rglob("*.parquet") if path not in str(p)} == before
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_training_runs_in_the_given_number_of_tasks(spark, tiny, partitions, monkeypatch):
+    found = []
+    fit = modeling.fit
+    monkeypatch.setattr(modeling, "fit", lambda rows, *rest: found.append(rows.rdd.getNumPartitions()) or fit(rows, *rest))
+    silver = cleaning.to_silver(spark.read.parquet(table_path(tiny, "taxi_trips")), SCHEDULED)
+    jobs.train_forest(silver, f"{run_folder(spark, 'test_tasks')}/model", trees=2, partitions=partitions)
+    assert found == [partitions]
+
+
 def test_reconcile_counts(spark):
     a = spark.range(5)
     r = jdbc.reconcile(a, spark.range(5)).first()

@@ -64,6 +64,18 @@ CASES = [
     (body().replace('"', "'"), False, {("body", "unparsable")}),
     ("\n " + body(month="\t7", fare_amount="\n7.5\n") + "\n", True, set()),
     (body(month=1e-20), False, {("month", "invalid")}),
+    (body() + "] {}", False, {("body", "unparsable")}),
+    (body() + "]}", False, {("body", "unparsable")}),
+    (body() + ', "more": {}', False, {("body", "unparsable")}),
+    (body().replace('"RatecodeID": 2', '"RatecodeID": 1e-400'), False, {("RatecodeID", "invalid")}),
+    (body().replace('"RatecodeID": 2', '"RatecodeID": 7.00000000000000000001e0'), False, {("RatecodeID", "invalid")}),
+    (body().replace('"RatecodeID": 2', '"RatecodeID": 20.0e-1'), True, set()),
+    (body().replace('"RatecodeID": 2', '"RatecodeID": 0.0e-999999999999'), True, set()),
+    (body(month="1.2e1"), True, set()),
+    (body(note='he said \\ ": 5" and, 7.5e3', more=[1, {"2": -3}]), True, set()),
+    (body().replace("{", '{"note": 1.2.3, '), False, {("body", "unparsable")}),
+    (body().replace("{", "{12: 3, "), False, {("body", "unparsable")}),
+    (body().replace("{", '{"note": "\u0001\u0001", '), False, {("body", "unparsable")}),
 ]
 
 
@@ -91,7 +103,7 @@ def test_valid_rows_carry_typed_values(cases_frame):
 
 def test_error_summary_counts(cases_frame):
     summary = {(r.field, r.problem): r.requests for r in validation.error_summary(cases_frame).collect()}
-    assert summary[("body", "unparsable")] == 10
+    assert summary[("body", "unparsable")] == 16
     assert summary[("pickup_hour", "missing")] == 1
 
 

@@ -144,3 +144,8 @@ def test_constant_columns_and_labels_have_no_correlation_or_r2(spark):
     found = {(r.col_a, r.col_b): r.corr for r in statistics.correlations(rows, ["flat", "x"]).collect()}
     assert found == {("flat", "flat"): None, ("flat", "x"): None, ("x", "flat"): None, ("x", "x"): 1.0}
     assert modeling.metrics(rows, "flat").first().r2 is None
+
+
+def test_empty_table_has_all_pairs_of_columns(spark):
+    rows = statistics.correlations(spark.createDataFrame([], "a double, b long, c double"), ["a", "b", "c"]).collect()
+    assert sorted((r.col_a, r.col_b, r.corr) for r in rows) == [(a, b, None) for a in "abc" for b in "abc"]
