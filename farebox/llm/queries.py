@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, chat_views, language_id, license_scan, line_dedup, neighbour_search, quality_rules, secret_scan, simhash,
-    source_mix,
+    bpe, chat_views, language_id, license_scan, line_dedup, neighbour_search, phrases, quality_rules, secret_scan,
+    sharding, simhash, source_mix,
 )
 from farebox.workspace import table_path
 
@@ -84,3 +84,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, searched among all."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbour_search.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language over all documents."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of sixteen with near equal bytes, and its place there.
+
+    Shards follow sizes, not ids, so there is no shard that a document would take if one were added.
+    """
+    found = sharding.sharded_documents(_table(spark, tables_dir, "documents"), 16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
