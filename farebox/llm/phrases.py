@@ -26,7 +26,7 @@ from farebox.llm.count_automaton import CountAutomaton, added_up, united
 from farebox.workspace import checkpointed
 
 #: Words that a task counts in one automaton.
-COUNTED_WORDS = 2_000_000
+COUNTED_WORDS = 500_000
 
 #: Characters of text whose phrases make up one range, about, and of which so many are read to set its bounds.
 RANGE_CHARS, BOUND_CHARS = 4_000_000, 20_000
