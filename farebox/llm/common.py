@@ -52,3 +52,21 @@ def text_sample(texts: DataFrame, chars: int) -> DataFrame:
     taken = needed.selectExpr("part", "key", "sum(chars) OVER (PARTITION BY part ORDER BY place, key) - chars AS before")
     taken = F.broadcast(taken.where(F.col("before") < chars).drop("before"))
     return texts.withColumn("key", F.xxhash64("text")).join(taken, ["part", "key"], "left_semi").select("part", "text").distinct()
+
+
+#: Parts of a group within which its rows are put in order to be numbered.
+NUMBERED_PARTS = 1 << 12
+
+
+def numbered(rows: DataFrame, by: list[str], id_col: str, name: str = "number") -> DataFrame:
+    """``rows`` with a number from 0, without gaps, among those with equal ``by``, which are not null.
+
+    Numbers follow a hash of the id, so reruns agree unless rows repeat an id.  Rows are ordered
+    within small parts of their group only, so no task handles all rows of a group.
+    """
+    parts = checkpointed(rows.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(NUMBERED_PARTS))))
+    group = ", ".join(f"`{column}`" for column in by)
+    before = parts.groupBy(*by, "part").agg(F.count(F.lit(1)).alias("n")).selectExpr(
+        *by, "part", f"sum(n) OVER (PARTITION BY {group} ORDER BY part) - n AS earlier")
+    places = parts.withColumn("place", F.expr(f"row_number() OVER (PARTITION BY {group}, part ORDER BY `{id_col}`)"))
+    return places.join(before, [*by, "part"]).select(*rows.columns, (F.col("earlier") + F.col("place") - 1).alias(name))

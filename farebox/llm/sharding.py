@@ -14,14 +14,12 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm import common
 from farebox.workspace import checkpointed
 
 #: Bundles of small groups; no more than this many groups can be large.
 ITEMS = 1 << 15
 
-#: Parts of a shard within which rows are put in order to number them.
-SLOT_PARTS = 1 << 12
-
 
 def least_loaded(sizes: list[int], shards: int) -> list[int]:
     """The shard of each size: largest first, always to the least loaded shard, then the lowest number."""
@@ -58,19 +56,6 @@ def assigned(rows: DataFrame, group: F.Column, size: F.Column, shards: int = 16)
     return found.select("row.*", F.coalesce("own", "shared").alias("shard"))
 
 
-def with_slots(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``rows``, which have a ``shard``, with ``slot``: their number within it, from 0 without gaps.
-
-    Slots follow a hash of the id, so reruns agree unless rows repeat an id.
-    """
-    parts = checkpointed(rows.withColumn("part", F.pmod(F.xxhash64(id_col), F.lit(SLOT_PARTS))))
-    before = parts.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")).selectExpr(
-        "shard", "part", "sum(n) OVER (PARTITION BY shard ORDER BY part) - n AS before")
-    numbered = parts.withColumn("place", F.expr(f"row_number() OVER (PARTITION BY shard, part ORDER BY `{id_col}`)"))
-    return numbered.join(F.broadcast(before), ["shard", "part"]).select(
-        *rows.columns, (F.col("before") + F.col("place") - 1).alias("slot"))
-
-
 def text_bytes(text_col: str = "text") -> F.Column:
     """UTF-8 bytes of a text plus one; a null text counts as an empty one."""
     return (F.octet_length(F.coalesce(text_col, F.lit(""))) + 1).cast("long")
@@ -79,11 +64,13 @@ def text_bytes(text_col: str = "text") -> F.Column:
 def sharded_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, size, text_crc32, shard, slot)`` of every document; equal texts share a shard.
 
+    ``slot`` numbers the documents of a shard from 0, in the order of a hash of their ids.
     A null text counts as an empty one.  Rows that repeat an id are documents of their own.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.select(id_col, text_bytes(text_col).alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
-    return with_slots(assigned(rows, F.col("text_key"), F.col("size"), shards).drop("text_key"), id_col)
+    placed = assigned(rows, F.col("text_key"), F.col("size"), shards).drop("text_key")
+    return common.numbered(placed, ["shard"], id_col, "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, text_col: str = "text") -> None:

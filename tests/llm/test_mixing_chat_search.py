@@ -38,6 +38,20 @@ def test_mix_meets_targets_and_reruns_agree(documents, odd_documents, no_documen
     assert source_mix.mixed(no_documents).count() == 0
 
 
+def test_no_row_is_taken_more_than_twice(documents):
+    """Copies in one source share the repeats of their text; a text with one row gets no more than two."""
+    draw = np.random.default_rng(7)
+    rows = [(i, "copied text of six words here") for i in range(120)]
+    rows += [(1000 + i, f"t{i} " * int(n)) for i, n in enumerate(draw.integers(1, 30, 80))]
+    few = [(5000 + i, f"t{i} " * 12) for i in range(5)]
+    docs = documents(rows, source="x").union(documents(rows[60:140], source="y")).union(documents(few, source="z"))
+    found = source_mix.mixed_sizes(docs.withColumn("doc_id", F.xxhash64("doc_id", "source"))).collect()
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in found)
+    for source in "xyz":
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 6
+
+
 def test_copies_in_several_sources_are_one_text(documents):
     """No text is repeated while another could be, whichever sources they stand in."""
     texts = [f"t{i} " * 10 for i in range(100)]
