@@ -8,9 +8,8 @@ the line without each of its words, as hashed keys, and lines with an equal vari
 compared.  Two lines within one word of each other agree on their first or on their last half,
 so only lines that share a half with another line emit variants; no pair is lost by that.
 
-A variant's first key combines the hashes of its neighbouring words.  Leaving a word out changes
-three of them, so each variant costs the same for a line of any length.  Other orders of the words
-can share that key, so the few variants that meet get a second one from all their words in order.
+A variant's key adds up hashes of its words and their places in it.  Running totals over a line's
+words give the keys of all its variants, so each costs the same for a line of any length.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from farebox.workspace import checkpointed
 
-#: Lines of fewer words are compared exactly only, since one word is much of what they say.
-MIN_NEAR_WORDS = 8
+#: Share of the words of each line that the other must have for both to be near copies; one word may differ.
+LEAST_SIMILARITY = 0.8
 
 #: Lines of a document at most, a power of two.
 _LINES = 1 << 31
@@ -29,9 +28,6 @@ _LINES = 1 << 31
 #: So many lines (about 50 MB of places) are sent to every task; more are joined by a shuffle.
 SENT_LINES = 2_000_000
 
-#: Variant keys are added and subtracted modulo this power of two.
-_MODULUS = 1 << 60
-
 
 def lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(place, line)`` of every line that is not blank, without spaces around it.
@@ -74,33 +70,33 @@ def half_keys() -> dict[str, F.Column]:
     return keys
 
 
-def _bond(left: F.Column, right: F.Column) -> F.Column:
-    """Hash of the words at two positions (from 0) as neighbours; beyond the line stands a mark."""
-    words = F.coalesce(F.get("words", left), F.lit("")), F.coalesce(F.get("words", right), F.lit(" "))
-    return F.xxhash64(*words).bitwiseAND(F.lit(_MODULUS - 1))
-
-
-def _wrapped(number: F.Column) -> F.Column:
-    return number.bitwiseAND(F.lit(_MODULUS - 1))
+def variants(lines: DataFrame) -> DataFrame:
+    """``(place, position, variant, variant2)``: each line without one word, and whole at position -1."""
+    words = lines.select("place", F.posexplode(F.split("line", " ")).alias("position", "word"))
+    lanes = {}
+    for lane in range(4):
+        for name, at in (("own", F.col("position")), ("moved", F.col("position") - 1)):
+            # Half a hash each, so that no total exceeds a long.
+            half = F.shiftrightunsigned(F.xxhash64(F.lit(lane // 2), at, "word"), 32 * (lane % 2))
+            lanes[f"{name}{lane}"] = half.bitwiseAND(F.lit((1 << 32) - 1))
+    upto, line = "OVER (PARTITION BY place ORDER BY position)", "OVER (PARTITION BY place)"
+    # Words behind the one left out move up by one place.
+    without = [f"sum(own{i}) {upto} - own{i} + sum(moved{i}) {line} - sum(moved{i}) {upto} AS without{i}" for i in range(4)]
+    totals = words.select("place", "position", *(c.alias(name) for name, c in lanes.items())).selectExpr(
+        "place", "position", *without, *(f"sum(own{i}) {line} AS whole{i}" for i in range(4)))
 
+    def keyed(position: F.Column, name: str) -> F.Column:
+        keys = (F.xxhash64(F.lit(seed), *(f"{name}{i}" for i in range(4))).alias(key) for seed, key in enumerate(("variant", "variant2")))
+        return F.struct(position.alias("position"), *keys)
 
-def variants(words: DataFrame) -> DataFrame:
-    """``(place, variant, position)``: each line without one word, and whole at position -1."""
-    zero = F.lit(0).cast("long")
-    whole = F.aggregate(F.sequence(F.lit(0), F.size("words")), zero, lambda total, i: _wrapped(total + _bond(i - 1, i)))
-
-    def without(i: F.Column) -> F.Column:
-        change = _bond(i - 1, i + 1) - _bond(i - 1, i) - _bond(i, i + 1)
-        return F.struct(_wrapped(F.col("whole") + change + F.lit(2 * _MODULUS)).alias("variant"), i.alias("position"))
-
-    each = F.transform(F.sequence(F.lit(0), F.size("words") - 1), without)
-    itself = F.array(F.struct(F.col("whole").alias("variant"), F.lit(-1).alias("position")))
-    return words.withColumn("whole", whole).select("place", F.inline(F.concat(itself, each)))
+    one = keyed(F.col("position"), "without")
+    both = F.array(one, keyed(F.lit(-1), "whole"))
+    return totals.select("place", F.inline(F.when(F.col("position") == 0, both).otherwise(F.array(one))))
 
 
 def near_lines(every: DataFrame) -> DataFrame:
     """``(place, kept)``: first occurrences of lines within one word of an earlier line."""
-    keyed = every.withColumn("words", _words()).where(F.col("words") >= MIN_NEAR_WORDS).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
+    keyed = every.withColumn("words", _words()).where((F.col("words") - 1) / F.col("words") >= LEAST_SIMILARITY).select(*line_key(), "place", *(key.alias(name) for name, key in half_keys().items()))
     distinct = keyed.groupBy("key", "key2").agg(F.min("place").alias("place"), *(F.min(name).alias(name) for name in half_keys()))
     halves = distinct.select("place", F.explode(F.array(*half_keys())).alias("half"))
     number = F.xxhash64("place")
@@ -114,11 +110,7 @@ def near_lines(every: DataFrame) -> DataFrame:
     if candidates.count() <= SENT_LINES:
         candidates = F.broadcast(candidates)
     found = every.join(candidates, "place", "left_semi").dropDuplicates(["place"])
-    words = checkpointed(found.select("place", F.split("line", " ").alias("words")))
-
-    left = F.filter("words", lambda word, i: i != F.col("position"))
-    exact = F.xxhash64(left).alias("variant"), F.xxhash64(F.lit(1), left).alias("variant2")
-    alike = checkpointed(shared(variants(words), "variant").join(words, "place").select("place", "position", *exact))
+    alike = checkpointed(shared(variants(found), "variant"))
     shorter, whole, both = alike.where("position >= 0"), alike.where("position < 0"), ["variant", "variant2"]
     replaced = shorter.join(shorter.groupBy(*both, "position").agg(F.min("place").alias("kept")), [*both, "position"])
     added = shorter.join(whole.select(*both, F.col("place").alias("kept")), both)

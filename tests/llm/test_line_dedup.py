@@ -35,7 +35,7 @@ def test_repeated_lines_match_all_pairs(documents):
     for place, words in lines.items():
         if not any(words):
             continue
-        near = [p for w, p in first.items() if min(len(w), len(words)) >= 8 and p < first[tuple(words)] and distance(w, words) == 1]
+        near = [p for w, p in first.items() if min(len(w), len(words)) >= 5 and p < first[tuple(words)] and distance(w, words) == 1]
         if near:
             expected[place] = (*min(near), True)
         elif first[tuple(words)] != place:
@@ -77,3 +77,9 @@ def test_both_ways_to_reach_candidate_lines_agree(documents, monkeypatch):
     sent = sorted(map(tuple, line_dedup.repeated_lines(docs).collect()))
     monkeypatch.setattr(line_dedup, "SENT_LINES", -1)
     assert sorted(map(tuple, line_dedup.repeated_lines(docs).collect())) == sent
+
+
+def test_very_long_lines(documents):
+    """Two lines of 100,000 equal words; one of them has a word more."""
+    docs = documents([(1, "word " * 100_000), (2, "word " * 100_001), (3, "x" * 100_000)])
+    assert [(r.doc_id, r.kept_id, r.near) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 1, True)]
