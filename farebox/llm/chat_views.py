@@ -15,6 +15,11 @@ PART_TURNS = 64
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
+def unmarked(text: F.Column) -> F.Column:
+    """The text with a backslash in each mark it holds, so that no speaker can begin another's turn."""
+    return F.regexp_replace(text, r"<\|(?=im_(?:start|end)\|>)", r"<\\|")
+
+
 def rendered_views(turns: DataFrame) -> DataFrame:
     """One row per conversation, participant and part, from ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -24,15 +29,18 @@ def rendered_views(turns: DataFrame) -> DataFrame:
     A turn that is repeated as a whole is rendered once.  Turns with an equal number are ordered by
     role and text, turns without a number come first.  A null text is empty.  A turn without
     a role is shown as the user ``unknown``, who has no view; a conversation without any
-    participant has none either.  Null conversation ids make up one conversation.
+    participant has none either.  Turn marks within a text or role are written with a backslash.  Null conversation ids make up one conversation.
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    block = F.floor(F.col("turn") / PART_TURNS)
-    numbered = said.withColumn("block", block).withColumn(
+    numbered = said.withColumn("block", F.floor(F.col("turn") / PART_TURNS)).withColumn(
         "piece", F.expr(f"floor((row_number() OVER (PARTITION BY conv_id, block ORDER BY turn, role, text) - 1) / {PART_TURNS})"))
-    parts = numbered.groupBy("conv_id", "block", "piece").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    order = "row_number() OVER (PARTITION BY conv_id ORDER BY block, piece) - 1"
-    parts = parts.withColumn("part", F.expr(order)).drop("block", "piece")
+    pieces_of = numbered.groupBy("conv_id", "block", "piece").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    # Parts are numbered without their texts, so that one task never holds a whole conversation.
+    blocks = said.groupBy("conv_id", F.floor(F.col("turn") / PART_TURNS).alias("block")).agg(
+        F.ceil(F.count(F.lit(1)) / PART_TURNS).alias("pieces")).selectExpr(
+        "conv_id AS c", "block AS b", "sum(pieces) OVER (PARTITION BY conv_id ORDER BY block) - pieces AS earlier")
+    parts = pieces_of.join(blocks, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("block").eqNullSafe(F.col("b"))).select(
+        "conv_id", (F.col("earlier") + F.col("piece")).cast("int").alias("part"), "turns")
 
     people = turns.where("role IS NOT NULL AND role <> 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("participant")).distinct()
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
@@ -41,12 +49,12 @@ def rendered_views(turns: DataFrame) -> DataFrame:
         speaker = (
             F.when(turn.role == F.col("participant"), "assistant")
             .when(turn.role == "system", "system")
-            .otherwise(F.concat(F.lit("user name="), turn.role))
+            .otherwise(F.concat(F.lit("user name="), F.translate(unmarked(turn.role), "\r\n", "  ")))
         )
         return F.concat(F.lit(TURN_START), speaker, F.lit("\n"))
 
     pieces = F.transform("turns", lambda t: F.struct(
-        head(t).alias("head"), F.concat(t.text, F.lit(TURN_END)).alias("body"), (t.role == F.col("participant")).alias("own")))
+        head(t).alias("head"), F.concat(unmarked(t.text), F.lit(TURN_END)).alias("body"), (t.role == F.col("participant")).alias("own")))
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
 
     def with_span(done: F.Column, piece: F.Column) -> F.Column:

@@ -3,7 +3,8 @@
 Texts are measured once.  A mergeable quantile sketch per language and source then summarises
 every measure over all of its texts that pass the base rules, and a text is dropped when a
 measure lies beyond the sketch's quartiles by more than ``FENCE`` interquartile ranges and the
-measure's resolution.  A source with few texts uses the merged sketch of its language.
+measure's resolution.  Quartiles are drawn towards those of the whole language, from the merged
+sketches of its sources, the more so the fewer texts a source has.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 #: Interquartile ranges between a quartile and its fence.
 FENCE = 3.0
+#: A source's own quartiles weigh as much as those of its language when it has so many texts.
+LANGUAGE_DOCS = 200
 #: Each adaptive measure's resolution: a difference that counts as none, even where all texts
 #: of a source agree.
 RESOLUTION = {"word_length": 0.5, "symbols_per_word": 0.1, "dup_line_share": 0.35, "repeat_share": 0.35}
@@ -64,7 +67,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return rows.mapInArrow(counted, schema).withColumnRenamed("id", id_col)
 
 
-def thresholds(passed: DataFrame, min_docs: int = 200, sketch_size: int = 400) -> DataFrame:
+def thresholds(passed: DataFrame, sketch_size: int = 400) -> DataFrame:
     """Lowest and highest accepted value of each measure, per language and source.
 
     ``passed`` holds the measures of the texts to learn from.  The sketches are KLL sketches of
@@ -75,10 +78,14 @@ def thresholds(passed: DataFrame, min_docs: int = 200, sketch_size: int = 400) -
     languages = sketches.groupBy(F.col("lang").alias("language")).agg(
         *(F.kll_merge_agg_double(m, sketch_size).alias(f"all_{m}") for m in RESOLUTION))
     both = sketches.join(languages, F.col("lang").eqNullSafe(F.col("language")))
-    fences = []
+    fences, own = [], F.col("docs") / (F.col("docs") + LANGUAGE_DOCS)
+
+    def quantile(measure: str, rank: float) -> F.Column:
+        of_source, of_language = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for name in (measure, f"all_{measure}"))
+        return own * of_source + (1 - own) * of_language
+
     for measure, resolution in RESOLUTION.items():
-        sketch = F.when(F.col("docs") < min_docs, F.col(f"all_{measure}")).otherwise(F.col(measure))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = quantile(measure, 0.25), quantile(measure, 0.75)
         slack = FENCE * (high - low) + resolution
         fences += [(low - slack).alias(f"least_{measure}"), (high + slack).alias(f"most_{measure}")]
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *fences)
