@@ -91,6 +91,8 @@ def test_only_a_better_model_takes_over(spark, sf, monkeypatch):
     registry = f"{run_folder(spark, 'test_promotion')}/models"
     with pytest.raises(LookupError):
         model_registry.load_serving(spark, registry)
+    few = silver.limit(300)
+    assert [(r.model, r.serving) for r in retraining.promote_if_better(few, f"{registry}-new").collect()] == [("retrained", True)]
     wrong = silver.withColumn("trip_duration", F.lit(9.0) + F.rand(1))
     retraining.start_service(wrong, registry)
 
