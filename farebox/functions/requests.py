@@ -32,7 +32,9 @@ WHITE_SPACE = " \t\n\r\f\v"
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Its parts: digits before and after the point, and the exponent.
+# A whole number without an exponent: digits and at most a point followed by zeros.
+WHOLE_TEXT = r"^[+-]?([0-9]+\.?0*|\.0+)$"
+# The parts of a number: digits before and after the point, and the exponent.
 NUMBER_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 # NaN and infinities as the JSON parser renders them (possibly quoted) or as strings.
 NON_FINITE_TEXT = r'(?i)^"?[+-]?(nan|inf|infinity)"?$'
@@ -49,6 +51,9 @@ def trimmed(text: Column) -> Column:
 # A JSON string or number, each in a group of its own.
 TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
 
+# Numbers that a double may not hold exactly: with an exponent or with many digits.
+INEXACT = r"[0-9][eE][+-]?[0-9]|[0-9.]{16}"
+
 
 def quoted_numbers(body: Column) -> Column:
     """The body with every number as a string, because the parser would round it to a double.
@@ -64,17 +69,21 @@ def parse_body(body: str | Column) -> Column:
     """The body parsed into a struct of field texts and ``_corrupt_body``, which is true when
     the body is not a single JSON object (null, arrays, scalars, truncated or further text).
 
-    The body is read as the only element of an array, so that text after the object counts.  Text
-    that closes the array itself shows when the body is read once more, as sent, as the only value of
-    an object.
+    The body is read as the only element of an array, so that text after the object counts.  A body
+    that could close the array itself, or whose numbers were quoted, is read once more as sent, as
+    the only value of an object.
     """
     b = F.col(body) if isinstance(body, str) else body
-    value = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body struct<{REQUEST_FIELDS.names[0]}:string>", {"allowSingleQuotes": "false"})
-    elements = F.from_json(F.concat(F.lit("["), quoted_numbers(b), F.lit("]")), T.ArrayType(BODY_TEXT_SCHEMA), {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false"}
+    inexact = b.rlike(INEXACT)
+    exact = F.when(inexact, quoted_numbers(b)).otherwise(b)
+    elements = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), T.ArrayType(BODY_TEXT_SCHEMA), strict)
+    value = F.from_json(F.concat(F.lit('{"body":'), b, F.lit("}")), f"body struct<{REQUEST_FIELDS.names[0]}:string>", strict)
+    as_value = F.when(inexact | F.contains(b, F.lit("]")), value.body.isNotNull()).otherwise(True)
 
     def only(found: Column) -> Column:
         first = F.get(found, F.lit(0))
-        single = (F.size(found) == 1) & first.isNotNull() & value.body.isNotNull() & F.endswith(trimmed(b), F.lit("}"))
+        single = (F.size(found) == 1) & first.isNotNull() & as_value & F.endswith(trimmed(b), F.lit("}"))
         return F.struct(*(first[f.name].alias(f.name) for f in BODY_TEXT_SCHEMA), (~F.coalesce(single, F.lit(False))).alias(CORRUPT))
 
     # The lambda binds the parsed array, so the body is parsed once however often it is used.
@@ -88,14 +97,15 @@ def field_value(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         d = t.try_cast(T.DoubleType())
         return F.when(numeric & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    exact = t.try_cast(_EXACT)
     before, after, exponent = (F.regexp_extract(t, NUMBER_PARTS, i) for i in (1, 2, 3))
     digits = F.concat(before, after)
     significant = F.rtrim(digits, F.lit("0"))
-    # A number is whole if its exponent shifts its last digit but zero before the point.
-    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast(T.IntegerType()))
-    whole = F.length(after) - (F.length(digits) - F.length(significant)) <= shift
-    number = F.when(significant == "", F.lit(0).cast(_EXACT)).when(whole, t.try_cast(_EXACT))
-    return F.when(numeric, number.try_cast(data_type))
+    # With an exponent, a number is whole if that shifts its last digit but zero before the point.
+    shifted = F.length(after) - (F.length(digits) - F.length(significant)) <= exponent.try_cast(T.IntegerType())
+    scaled = F.when(significant == "", F.lit(0).cast(_EXACT)).when(shifted, exact)
+    whole = F.when(t.rlike(WHOLE_TEXT), exact).when(t.rlike("[eE]"), scaled)
+    return F.when(numeric, whole.try_cast(data_type))
 
 
 def field_problem(text: Column, value: Column) -> Column:
