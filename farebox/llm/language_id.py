@@ -2,9 +2,12 @@
 
 One model per language gives the probability of a letter after the ``ORDER - 1`` before it.
 Counts live in sorted arrays of n-gram keys, found by binary search.  A text gets the language
-whose model has the lowest cross-entropy per letter.  The rest of the labelled sample, which
-the counts do not use, calibrates a limit per language: a text beyond it is marked as
-rejected, since no learned language explains it.
+whose model has the lowest cross-entropy per letter.
+
+The rest of the labelled sample, which the counts do not use, calibrates a limit per language by
+quantiles of what its passages cost.  A text beyond the limit is marked as rejected, since no
+learned language explains it.  Each passage of a text counts at the cost of the language that
+explains it best, so that texts that mix learned languages are not rejected.
 """
 
 from __future__ import annotations
@@ -24,9 +27,12 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Probability of a letter that no model has seen.
 UNSEEN = 1 / 65536
-#: What a text may cost per letter beyond its language's mean before it is rejected: so many
-#: standard deviations, and so many nats, which also admits texts that mix learned languages.
-LIMIT, ALLOWANCE = 8.0, 1.5
+#: Letters of a passage.
+PASSAGE = 128
+#: What a text may cost beyond the median passage of its language before it is rejected, in
+#: distances between that median and the 95th percentile.  Each text may cost as much again for
+#: one passage, since a key or a name in it weighs the more, the shorter it is.
+LIMIT = 5.0
 SPACE = 32
 
 
@@ -108,13 +114,15 @@ class LanguageModels:
         self.names, self.models = names, models
         self.keys = np.unique(np.concatenate([m.levels[-1][0] for m in models]))
         self.costs = self._costs(self.keys)
-        self.limits = np.full((len(names), 3), np.inf)
+        #: Median and spread of what a passage of each language costs per letter.
+        self.limits = np.tile([0.0, np.inf], (len(names), 1))
 
     def _costs(self, keys: np.ndarray) -> np.ndarray:
         return np.stack([-np.log(m.probability(keys)) for m in self.models], axis=1).astype(np.float32)
 
-    def entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Letters of each text and its cross-entropy per letter in every language."""
+    def entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Letters of each text, its cross-entropy per letter in every language, the costs of its
+        passages in every language, and the number of the first passage of each text."""
         keys, begins = letter_keys(texts)
         at, known = _found(self.keys, keys)
         costs = np.zeros((len(keys) + 1, len(self.names)), np.float32)
@@ -123,28 +131,31 @@ class LanguageModels:
             rare, of = np.unique(keys[~known], return_inverse=True)
             costs[np.flatnonzero(~known)] = self._costs(rare)[of]
         letters = np.diff(begins)
-        sums = np.add.reduceat(costs, begins[:-1], axis=0, dtype=np.float64)
-        return letters, np.where(letters[:, None] > 0, sums / np.maximum(letters, 1)[:, None], 0.0)
+        # A text without letters has one passage too, which is then cleared.
+        first = np.concatenate([[0], np.cumsum(np.maximum(-(-letters // PASSAGE), 1))])
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        passages = np.add.reduceat(costs, begins[text] + (np.arange(first[-1]) - first[text]) * PASSAGE, axis=0, dtype=np.float64)
+        passages[letters[text] == 0] = 0.0
+        sums = np.add.reduceat(passages, first[:-1], axis=0)
+        return letters, sums / np.maximum(letters, 1)[:, None], passages, first[:-1]
 
     def calibrate(self, texts: list[bytes], language: int) -> None:
-        """Sets a language's mean cross-entropy and its spread between texts and letters."""
-        letters, entropy = self.entropies(texts)
-        own = entropy[letters > 0, language]
-        letters = letters[letters > 0]
-        if len(own) > 1:
-            mean = np.average(own, weights=letters)
-            long = letters >= np.median(letters)
-            self.limits[language] = mean, own[long].std(), np.sqrt(np.mean((own - mean) ** 2 * letters))
+        """Learns what whole passages of a language cost; texts without any leave it without a limit."""
+        letters, _, passages, first = self.entropies(texts)
+        whole = np.concatenate([np.arange(n // PASSAGE) + at for n, at in zip(letters, first)])
+        if len(whole):
+            median, most = np.quantile(passages[whole].min(axis=1) / PASSAGE, [0.5, 0.95])
+            self.limits[language] = median, most - median
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, confidence from 0 to 1 and whether rejected, for each text."""
-        letters, entropy = self.entropies(texts)
-        best = entropy.argmin(axis=1)
+        letters, entropy, passages, first = self.entropies(texts)
+        best, some = entropy.argmin(axis=1), np.maximum(letters, 1)
         # Neighbouring letters depend on each other, so evidence grows more slowly than the text.
         odds = np.exp((entropy.min(axis=1)[:, None] - entropy) * np.sqrt(letters)[:, None])
-        mean, between, within = self.limits[best].T
-        with np.errstate(invalid="ignore"):
-            beyond = entropy.min(axis=1) > mean + LIMIT * np.hypot(between, within / np.sqrt(np.maximum(letters, 1))) + ALLOWANCE
+        median, spread = self.limits[best].T
+        least = np.add.reduceat(passages.min(axis=1), first) / some
+        beyond = least > median + LIMIT * spread * (1 + PASSAGE / some)
         names = [self.names[i] if n else "und" for i, n in zip(best, letters)]
         return names, np.where(letters > 0, 1 / odds.sum(axis=1), 0.0), beyond | (letters == 0)
 
@@ -163,10 +174,11 @@ def learned(labelled: DataFrame, sample_chars: int = 600_000, lang_col: str = "l
     fitted = []
     for lang, rows in sorted(drawn.items()):
         rows = sorted(rows)
-        few = len(rows) < 10
-        keys, _ = letter_keys([t for i, t in enumerate(rows) if few or i % 5])
+        if len(rows) < 10:  # parts of the few texts are held out, as there are no texts to spare
+            rows = [t[len(t) * i // 10 : len(t) * (i + 1) // 10] for t in rows for i in range(10)]
+        keys, _ = letter_keys([t for i, t in enumerate(rows) if i % 5])
         if len(keys):
-            fitted.append((lang, CharacterModel(keys), rows if few else rows[::5]))
+            fitted.append((lang, CharacterModel(keys), rows[::5]))
     if not fitted:
         return None
     models = LanguageModels([lang for lang, *_ in fitted], [model for _, model, _ in fitted])

@@ -2,8 +2,12 @@
 
 Texts are measured once.  A mergeable quantile sketch per language and source then summarises
 every measure over all of its texts that pass the base rules, and a text is dropped when a
-measure lies beyond the sketch's quartiles by more than ``FENCE`` interquartile ranges and the
-measure's resolution.  Quartiles are drawn towards those of the whole language, from the merged
+measure lies too far beyond the sketch's quantiles.
+
+Word length and symbols spread around a middle: their fences stand ``FENCE`` interquartile ranges
+and the measure's resolution beyond the quartiles.  Most texts repeat nothing, so the quartiles of
+repetition say little: its fence is ``TAIL`` times what all but one percent of the texts stay below,
+and the resolution.  Quantiles are drawn towards those of the whole language, from the merged
 sketches of its sources, the more so the fewer texts a source has.
 """
 
@@ -25,11 +29,14 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 #: Interquartile ranges between a quartile and its fence.
 FENCE = 3.0
+#: Times the 99th percentile that a repetition measure may reach.
+TAIL = 2.0
 #: A source's own quartiles weigh as much as those of its language when it has so many texts.
 LANGUAGE_DOCS = 200
 #: Each adaptive measure's resolution: a difference that counts as none, even where all texts
 #: of a source agree.
-RESOLUTION = {"word_length": 0.5, "symbols_per_word": 0.1, "dup_line_share": 0.35, "repeat_share": 0.35}
+RESOLUTION = {"word_length": 0.5, "symbols_per_word": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1}
+REPETITION = ("dup_line_share", "repeat_share")
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -85,6 +92,9 @@ def thresholds(passed: DataFrame, sketch_size: int = 400) -> DataFrame:
         return own * of_source + (1 - own) * of_language
 
     for measure, resolution in RESOLUTION.items():
+        if measure in REPETITION:
+            fences += [F.lit(0.0).alias(f"least_{measure}"), (TAIL * quantile(measure, 0.99) + resolution).alias(f"most_{measure}")]
+            continue
         low, high = quantile(measure, 0.25), quantile(measure, 0.75)
         slack = FENCE * (high - low) + resolution
         fences += [(low - slack).alias(f"least_{measure}"), (high + slack).alias(f"most_{measure}")]
