@@ -37,11 +37,13 @@ ASSIGN_HINTS = ("passw", "secret", "token", "key")
 BEGIN, INSIDE, OUTSIDE = range(3)
 #: Tokens of a training sequence, and plain sequences for each one around a secret.
 WINDOW, PLAIN = 24, 6
+#: Letters of a long word.
+LONG_WORD = 10
 
 #: Buckets of word hashes and of shapes; each ends with one for a place beyond the text.
 WORDS, SHAPES = (1 << 12) + 1, 10 * 8 * 4 + 1
 #: Features of a token: name, distance of the token they look at, and buckets.
-FEATURES = [("shape", d, SHAPES) for d in (-1, 0, 1)] + [("word", d, WORDS) for d in (-3, -2, -1, 1)] + [("file", 0, 16)]
+FEATURES = [("shape", d, SHAPES) for d in (-1, 0, 1)] + [("word", d, WORDS) for d in (-3, -2, -1, 1)] + [("turns", 0, 5), ("file", 0, 16)]
 
 #: Kind of each ASCII character: 0 white space, 1 sign, 2 lower case, 3 upper case, 4 digit.
 #: The last entry stands for all characters beyond ASCII.
@@ -90,7 +92,8 @@ class Tokens:
     def _describe(self, codes: np.ndarray, kind: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         signs = np.add.reduceat(np.append(end - start == 1, False), self.bounds[:-1], dtype=np.int32) / np.maximum(np.diff(self.bounds), 1)
         like_code = np.minimum(signs * 16, 7).astype(np.int32)[self.text]
-        values = {"shape": _shapes(kind, start, end), "word": _words(codes, start, end), "file": like_code * 2 + (end - start >= 8)}
+        shapes = _shapes(kind, start, end)
+        values = {"shape": shapes, "turns": shapes % 4, "word": _words(codes, start, end), "file": like_code * 2 + (end - start >= 8)}
         offset = 0
         for row, (name, distance, buckets) in zip(self.features, FEATURES):
             count = abs(distance)
@@ -207,8 +210,12 @@ class SecretField:
         return labels
 
 
-def training_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of token sequences around known secrets, and of plain ones."""
+def training_windows(texts: list[str], taught: SecretField | None = None, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of token sequences around known secrets, and of plain ones.
+
+    Half of the plain ones lie around long words, which look most like secrets.  With a field that
+    was ``taught`` already, sequences around plain tokens that it takes for secrets are added.
+    """
     tokens = Tokens(texts)
     labels = np.full(len(tokens.text), OUTSIDE)
     for number, text in enumerate(texts):
@@ -221,18 +228,38 @@ def training_windows(texts: list[str], seed: int = 1) -> tuple[np.ndarray, np.nd
     if not len(secrets) or len(labels) < WINDOW:
         return np.zeros((0, WINDOW, len(FEATURES)), np.int32), np.zeros((0, WINDOW), np.int64)
     draw = np.random.default_rng(seed)
-    around = secrets - draw.integers(2, WINDOW - 2, len(secrets))
-    begins = np.clip(np.concatenate([around, draw.integers(0, len(labels), PLAIN * len(secrets) + 200)]), 0, len(labels) - WINDOW)
+    plain = (PLAIN * len(secrets) + 200) // 2
+    long_words = np.flatnonzero((labels == OUTSIDE) & (tokens.end - tokens.start >= LONG_WORD))
+    middles = [secrets, draw.integers(0, len(labels), plain), long_words[draw.integers(0, len(long_words), plain)] if len(long_words) else long_words]
+    if taught:
+        wrong = np.flatnonzero((taught.tagged(tokens) != OUTSIDE) & (labels == OUTSIDE))
+        middles.append(draw.permutation(wrong)[:plain])
+    middles = np.concatenate(middles)
+    begins = np.clip(middles - draw.integers(2, WINDOW - 2, len(middles)), 0, len(labels) - WINDOW)
     at = begins[:, None] + np.arange(WINDOW)
     features = np.moveaxis(tokens.features[:, at], 0, 2).copy()
-    # Half of the surroundings are hidden at random, so that no feature relies on another.
+    # Half of the features are hidden at random, so that none relies on another, and all around
+    # every second secret, so that the changes between its characters tell it, whatever its length.
     ends = np.cumsum([buckets for *_, buckets in FEATURES]) - 1
+    bare = (np.arange(len(at)) < len(secrets)) & (np.arange(len(at)) % 2 == 0)
     for column, (name, distance, _) in enumerate(FEATURES):
-        if name != "file" and (name, distance) != ("shape", 0):
-            features[draw.random(len(at)) < 0.5, :, column] = ends[column]
+        if name not in ("file", "turns"):
+            features[(bare & (distance != 0)) | (draw.random(len(at)) < 0.5), :, column] = ends[column]
     return features, labels[at]
 
 
+def taught_field(texts: list[str]) -> SecretField | None:
+    """A field fitted on the known secrets of ``texts``, and once more with its own mistakes."""
+    field = None
+    for _ in range(2):
+        features, labels = training_windows(texts, field)
+        if not len(labels):
+            return None
+        field = SecretField()
+        field.fit(features, labels)
+    return field
+
+
 def learned_field(docs: DataFrame, sample_chars: int = 10_000_000, text_col: str = "text") -> SecretField | None:
     """A field trained on about ``sample_chars`` characters of whole texts, drawn by their hash.
 
@@ -241,12 +268,7 @@ def learned_field(docs: DataFrame, sample_chars: int = 10_000_000, text_col: str
     """
     texts = docs.select(F.col(text_col).alias("text")).where("length(text) > 0").withColumn("part", F.col("text").rlike(ANY_KNOWN))
     drawn = common.text_sample(texts, sample_chars // 2).collect()
-    features, labels = training_windows(sorted({row.text for row in drawn}))
-    if not len(labels):
-        return None
-    field = SecretField()
-    field.fit(features, labels)
-    return field
+    return taught_field(sorted({row.text for row in drawn}))
 
 
 def found_secrets(texts: list[str], field: SecretField | None) -> list[list[tuple[str, int, int]]]:
