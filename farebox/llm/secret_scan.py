@@ -210,8 +210,10 @@ class SecretField:
         return labels
 
 
-def training_windows(texts: list[str], taught: SecretField | None = None, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of token sequences around known secrets, and of plain ones.
+def training_windows(
+    texts: list[str], taught: SecretField | None = None, most_secrets: int = 150, seed: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of token sequences around ``most_secrets`` known secrets, and of plain ones.
 
     Half of the plain ones lie around long words, which look most like secrets.  With a field that
     was ``taught`` already, sequences around plain tokens that it takes for secrets are added.
@@ -228,6 +230,7 @@ def training_windows(texts: list[str], taught: SecretField | None = None, seed:
     if not len(secrets) or len(labels) < WINDOW:
         return np.zeros((0, WINDOW, len(FEATURES)), np.int32), np.zeros((0, WINDOW), np.int64)
     draw = np.random.default_rng(seed)
+    secrets = draw.permutation(secrets)[:most_secrets]
     plain = (PLAIN * len(secrets) + 200) // 2
     long_words = np.flatnonzero((labels == OUTSIDE) & (tokens.end - tokens.start >= LONG_WORD))
     middles = [secrets, draw.integers(0, len(labels), plain), long_words[draw.integers(0, len(long_words), plain)] if len(long_words) else long_words]
