@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from itertools import count
+from threading import Barrier
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -142,6 +144,21 @@ def test_tuning_saves_the_best_setting(spark, sf):
     assert PipelineModel.load(path).stages[-1].getNumTrees == best.num_trees
 
 
+def test_parts_of_a_setting_are_fitted_side_by_side(spark, sf, monkeypatch):
+    fit, calls, together = modeling.fit, count(), Barrier(3)
+
+    def meeting(*args):
+        if next(calls) < 3:
+            together.wait(60)
+        return fit(*args)
+
+    monkeypatch.setattr(modeling, "fit", meeting)
+    silver = insights.scheduled_silver(spark, sf)
+    path = f"{run_folder(spark, 'test_side_by_side')}/model"
+    assert retraining.tune_forest(silver, path, trees=(2,), depths=(2,)).first().chosen
+    assert next(calls) == 4
+
+
 def test_ranges_hold_most_trips(spark, sf):
     rows = insights.duration_ranges(spark, sf)
     assert rows.where("NOT (0 <= low_minutes AND low_minutes <= expected_minutes AND expected_minutes <= high_minutes)").count() == 0
