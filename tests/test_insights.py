@@ -134,6 +134,13 @@ def test_scrambled_features(spark, sf):
     assert rows["fare_amount"].scrambled_rmse > 1.5 * rows["fare_amount"].rmse
 
 
+def test_kept_rows_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 10)
+    for rows, given, tasks in ((1000, None, 100), (1001, None, 101), (5, None, modeling.TRAINING_PARTITIONS), (1000, 3, 3)):
+        with retraining.kept(spark.range(rows), given) as frame:
+            assert frame.rdd.getNumPartitions() == tasks and frame.count() == rows
+
+
 def test_tuning_saves_the_best_setting(spark, sf):
     silver = insights.scheduled_silver(spark, sf)
     path = f"{run_folder(spark, 'test_tuning')}/model"
