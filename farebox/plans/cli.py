@@ -19,7 +19,6 @@ import argparse
 from pyspark.sql import SparkSession
 
 from farebox.operators.cleaning import RECIPES, SCHEDULED, to_silver
-from farebox.operators.modeling import TRAINING_PARTITIONS
 from farebox.plans import jobs, retraining
 from farebox.sources.parquet import read_table
 
@@ -42,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     promote.add_argument("--raw", required=True)
     promote.add_argument("--models", required=True)
     for training in (train, refresh, promote):
-        training.add_argument("--tasks", type=int, default=TRAINING_PARTITIONS)
+        training.add_argument("--tasks", type=int, help="training tasks; by default their number follows the number of rows")
     score = sub.add_parser("score", help="validate and score queued requests")
     score.add_argument("--requests", required=True)
     score.add_argument("--model", required=True)

@@ -148,6 +148,15 @@ def test_training_runs_in_the_given_number_of_tasks(spark, tiny, partitions, mon
     assert found == [partitions]
 
 
+def test_training_tasks_follow_the_number_of_rows(spark, tiny, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 50)
+    silver = cleaning.to_silver(spark.read.parquet(table_path(tiny, "taxi_trips")), SCHEDULED)
+    split = modeling.split_for_training(silver, "trip_duration")
+    rows = split.frame.count()
+    assert rows > 50 * modeling.TRAINING_PARTITIONS and split.frame.rdd.getNumPartitions() == -(-rows // 50)
+    split.release()
+
+
 def test_reconcile_counts(spark):
     a = spark.range(5)
     r = jdbc.reconcile(a, spark.range(5)).first()
